@@ -25,3 +25,18 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
     write_table(df, path, partition_by)
     out = spark.read.parquet(path)
     return out.select(*df.columns)
+
+
+def write_batches(df: DataFrame, path: str, batch_cols: list[str]) -> None:
+    """Append batches to a table so that each is stored once and seen whole.
+
+    Every distinct value of ``batch_cols`` is one batch and one partition
+    folder.  With dynamic partition overwrite, writing a batch again replaces
+    its folder instead of adding to it, so retries and repeated deliveries
+    leave the table unchanged; the commit protocol moves each folder into
+    place only when the job commits.
+    """
+    # One task writes each batch, so a batch is one file in one folder.
+    (df.repartition(*batch_cols).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*batch_cols).parquet(path))
