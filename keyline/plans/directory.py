@@ -71,24 +71,55 @@ COMPANY_AVRO_SCHEMA = json.dumps({
 
 
 def avro_format(spark: SparkSession) -> str:
-    """The Avro data source name this session resolves."""
+    """The Avro data source name this session resolves (short name, else class name)."""
+    lookup = spark._jvm.org.apache.spark.sql.execution.datasources.DataSource
     for fmt in AVRO_FORMATS:
         try:
-            spark.read.format(fmt)._jreader  # resolving happens on load; probe via lookup
-            spark._jvm.org.apache.spark.sql.execution.datasources.DataSource.lookupDataSource(
-                fmt, spark._jsparkSession.sessionState().conf())
+            lookup.lookupDataSource(fmt, spark._jsparkSession.sessionState().conf())
             return fmt
         except Exception:
             continue
     raise RuntimeError("no Avro data source is available in this session")
 
 
+def avro_reject_reason(avro_schema: str):
+    """Why a row cannot be encoded under ``avro_schema`` (null when it can).
+
+    A null in a required field or a value outside an enum's symbols would make
+    the Avro writer fail the whole task.
+    """
+    reason = None
+    for field in json.loads(avro_schema)["fields"]:
+        ftype, name = field["type"], field["name"]
+        nullable = isinstance(ftype, list) and "null" in ftype
+        if not nullable:
+            cond, why = F.col(name).isNull(), f"null in required field {name}"
+            reason = F.when(cond, F.lit(why)) if reason is None else reason.when(cond, F.lit(why))
+        if isinstance(ftype, dict) and ftype.get("type") == "enum":
+            cond, why = ~F.col(name).isin(*ftype["symbols"]), f"{name} outside its symbols"
+            reason = reason.when(cond, F.lit(why))
+    return reason
+
+
 def avro_roundtrip(spark: SparkSession, df: DataFrame, avro_schema: str, name: str) -> DataFrame:
-    """Write ``df`` as Avro under ``avro_schema`` and read it back under the same schema."""
+    """Write ``df`` as Avro under ``avro_schema`` and read it back under the same schema.
+
+    Rows the schema cannot encode are written, with a reason, to a
+    ``rejects`` folder beside the Avro files instead of failing the job.
+    """
     fmt = avro_format(spark)
-    path = new_output_dir(spark, name)
-    df.write.format(fmt).option("avroSchema", avro_schema).mode("overwrite").save(path)
-    back = spark.read.format(fmt).option("avroSchema", avro_schema).load(path)
+    root = new_output_dir(spark, name)
+    checked = df.withColumn("_reject", avro_reject_reason(avro_schema)).persist()
+    try:
+        (checked.where(F.col("_reject").isNull()).drop("_reject")
+            .write.format(fmt).option("avroSchema", avro_schema).mode("overwrite")
+            .save(f"{root}/records"))
+        (checked.where(F.col("_reject").isNotNull())
+            .select("seq", F.col("_reject").alias("reason"))
+            .write.mode("overwrite").parquet(f"{root}/rejects"))
+    finally:
+        checked.unpersist()
+    back = spark.read.format(fmt).option("avroSchema", avro_schema).load(f"{root}/records")
     return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in df.columns])
 
 
@@ -126,11 +157,20 @@ FROM k WHERE length(line) > 0 AND NOT starts_with(line, '#') AND NOT starts_with
 AVRO_ROUNDTRIP_USERS_SQL = """
 SELECT DISTINCT seq, ts, user_id, company_id, first_name, last_name, status, country, department,
        active, created_at, age, salary
-FROM user_log WHERE NOT is_delete
+FROM user_log
+WHERE NOT is_delete AND user_id IS NOT NULL AND company_id IS NOT NULL
+  AND first_name IS NOT NULL AND last_name IS NOT NULL AND active IS NOT NULL
+  AND created_at IS NOT NULL
+  AND status IN ('ACTIVE', 'INACTIVE', 'TERMINATED', 'ON_LEAVE')
+  AND country IN ('IN', 'US', 'UK', 'OTHER')
+  AND department IN ('ENGINEERING', 'SALES', 'HR', 'FINANCE', 'OPERATIONS', 'OTHER')
 """
 
 AVRO_ROUNDTRIP_COMPANIES_SQL = """
 SELECT DISTINCT seq, ts, company_id, name, industry, country, address, employee_count, revenue,
        updated_at
-FROM company_log WHERE NOT is_delete
+FROM company_log
+WHERE NOT is_delete AND company_id IS NOT NULL AND name IS NOT NULL AND updated_at IS NOT NULL
+  AND industry IN ('TECH', 'FINANCE', 'HEALTH', 'OTHER')
+  AND country IN ('IN', 'US', 'UK', 'OTHER')
 """

@@ -40,7 +40,7 @@ def changelog_sink_current_users(spark: SparkSession, data_dir: str) -> DataFram
     out, ck = _folders(spark, "user_changelog")
     jobs.run_current_users(spark, data_dir, out, ck)
     return jobs.published_user_changes(spark, out).select(
-        *schemas.USER_FIELDS, "seq", "ts", "is_delete", "batch_id")
+        "record_key", *schemas.USER_FIELDS, "seq", "ts", "is_delete", "batch_id")
 
 
 def consume_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:

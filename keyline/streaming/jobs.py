@@ -47,6 +47,7 @@ def run_current_users(spark: SparkSession, source: str, out_dir: str, checkpoint
                  .agg(F.max_by(F.struct(*cols), "seq").alias("r"))
                  .select("record_key", "r.*"))
     changes = latest.select(
+        "record_key",
         F.when(F.col("is_delete"), F.col("record_key")).otherwise(F.col("user_id")).alias("user_id"),
         *[F.when(~F.col("is_delete"), F.col(c)).alias(c) for c in schemas.USER_FIELDS[1:]],
         "seq", "ts", "is_delete")
@@ -60,7 +61,7 @@ def published_user_changes(spark: SparkSession, out_dir: str) -> DataFrame:
 def folded_users(spark: SparkSession, out_dir: str) -> DataFrame:
     """Fold the published changes: last change per key wins, tombstones delete."""
     changes = published_user_changes(spark, out_dir)
-    table = fold_changes(changes, key="user_id", order="seq", delete_col="is_delete")
+    table = fold_changes(changes, key="record_key", order="seq", delete_col="is_delete")
     return table.select(*schemas.USER_FIELDS, "seq", "ts")
 
 
@@ -229,25 +230,29 @@ def _company_version_processor():
 
         def handleInputRows(self, key, rows, timerValues):
             batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-            version_cols = ["is_delete", "name", "industry", "country"]
-            is_company = batch["kind"] == 0
-            known = batch[version_cols + ["seq"]].where(is_company)
+            batch = batch.reset_index(drop=True)
+            cols = ["seq", "is_delete", "name", "industry", "country"]
+            versions = batch[cols].copy()
             if self.current.exists():
-                seq, is_delete, name, industry, country = self.current.get()
-                seed = pd.DataFrame([{"is_delete": is_delete, "name": name, "industry": industry,
-                                      "country": country, "seq": seq}])
-                known = pd.concat([seed, known], ignore_index=True).ffill().iloc[1:]
+                seed = pd.DataFrame([dict(zip(cols, self.current.get()))])
             else:
-                known = known.ffill()
-            known.index = batch.index
-            users = batch[~is_company]
-            if is_company.any():
-                last = batch[is_company].iloc[-1]
+                seed = pd.DataFrame([dict.fromkeys(cols)])
+            versions = pd.concat([seed, versions], ignore_index=True)
+            is_company = pd.concat([pd.Series([True]), batch["kind"] == 0], ignore_index=True)
+            # Each row takes the whole latest company version before it: the
+            # row position of that version is carried forward, never single
+            # fields, so a null field of a newer version stays null.
+            pos = pd.Series(range(len(versions)), dtype="float64").where(is_company).ffill()
+            current = versions.iloc[pos.astype(int).to_numpy()].reset_index(drop=True)
+            current.index = versions.index
+            last = versions.iloc[int(pos.iloc[-1])]
+            if last["seq"] is not None and not pd.isna(last["seq"]):
                 self.current.update((int(last["seq"]), bool(last["is_delete"]), last["name"],
                                      last["industry"], last["country"]))
+            user_rows = (batch["kind"] == 1).to_numpy()
+            users = batch[user_rows].reset_index(drop=True)
             if len(users):
-                v = known.loc[users.index].reset_index(drop=True)
-                users = users.reset_index(drop=True)
+                v = current.iloc[1:][user_rows].reset_index(drop=True)
                 hit = (v["seq"].notna() & ~v["is_delete"].fillna(True).astype(bool)).astype(bool)
                 yield pd.DataFrame({
                     "user_seq": users["seq"].astype("int64"),
