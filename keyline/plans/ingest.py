@@ -9,8 +9,7 @@ from keyline import schemas
 from keyline.operators import routing
 from keyline.session import new_output_dir
 from keyline.sources import distinct_records, read_log, read_table
-from keyline.sources.requests import (COMPANY_REQUEST, USER_REQUEST, accepted, bind_requests,
-                                      rejected)
+from keyline.sources.requests import COMPANY_REQUEST, USER_REQUEST, bind_requests
 from keyline.sources.sinks import write_batches, write_table
 
 USER_LOG_PARTITIONS = 4
@@ -25,55 +24,76 @@ def bound_company_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return bind_requests(read_table(spark, data_dir, "company_requests"), COMPANY_REQUEST)
 
 
-def accepted_users(spark: SparkSession, data_dir: str, keep: list[str] = ()) -> DataFrame:
-    """Accepted user requests as typed records with their user log partition."""
-    users = accepted(bound_user_requests(spark, data_dir))
+def run_ingest(spark: SparkSession, bound: DataFrame, columns: list[str], name: str) -> str:
+    """Write accepted and rejected requests in one pass; return the table folder.
+
+    The table is partitioned by ``outcome`` (``accepted`` or ``rejected``) and
+    by ``batch``, the UTC day the request was received.  Each batch is
+    replaced whole when written again, so a retried batch adds no copies, and
+    readers of one outcome prune the other away.  Binding is evaluated once
+    per body: nothing filters on the bound columns before the write.
+    """
+    out = bound.select(
+        *columns, "body", "reason",
+        F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+        F.date_format(F.col("received_at"), "yyyyMMdd").alias("batch"))
+    path = new_output_dir(spark, name)
+    write_batches(out, path, ["outcome", "batch"])
+    return path
+
+
+def user_ingest(spark: SparkSession, data_dir: str) -> str:
+    """Bind user requests and write them, accepted ones with their log partition."""
+    bound = bound_user_requests(spark, data_dir)
     part = routing.department_partition(F.col("department"), F.col("user_id"), F.lit(False),
                                         USER_LOG_PARTITIONS)
-    return users.select("request_id", *schemas.USER_FIELDS, part.alias("partition"), *keep)
+    bound = bound.withColumn("partition", F.when(F.col("reason").isNull(), part))
+    return run_ingest(spark, bound, ["request_id", *schemas.USER_FIELDS, "partition"], "user_ingest")
 
 
-def accepted_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted company requests as typed records (softwareCompany dropped)."""
-    return accepted(bound_company_requests(spark, data_dir)).select(
-        "request_id", *schemas.COMPANY_FIELDS)
+def company_ingest(spark: SparkSession, data_dir: str) -> str:
+    """Bind company requests and write them (softwareCompany is not kept)."""
+    bound = bound_company_requests(spark, data_dir)
+    return run_ingest(spark, bound, ["request_id", *schemas.COMPANY_FIELDS], "company_ingest")
 
 
-def append_requests_to_log(df: DataFrame, path: str, batch_col: str = "batch") -> None:
-    """Append accepted records to a log table, one batch per request day.
+def _outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("outcome") == outcome)
 
-    Batches are folders replaced whole on a retry, so a retried batch adds no
-    copies and a reader sees each batch entirely or not at all.
-    """
-    write_batches(df, path, [batch_col])
+
+def accepted_users(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Accepted user requests as typed records with their user log partition."""
+    path = path or user_ingest(spark, data_dir)
+    return _outcome(spark, path, "accepted").select(
+        "request_id", *schemas.USER_FIELDS, F.col("partition").cast("int").alias("partition"))
+
+
+def accepted_companies(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Accepted company requests as typed records."""
+    path = path or company_ingest(spark, data_dir)
+    return _outcome(spark, path, "accepted").select("request_id", *schemas.COMPANY_FIELDS)
 
 
 def ingest_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed user records from accepted request bodies, appended to a user log."""
-    users = accepted_users(spark, data_dir, keep=["received_at"])
-    staged = users.withColumn("batch", F.date_format(F.col("received_at"), "yyyyMMdd"))
-    path = new_output_dir(spark, "ingested_users")
-    append_requests_to_log(staged.drop("received_at"), path)
-    return spark.read.parquet(path).select("request_id", *schemas.USER_FIELDS, "partition")
+    return accepted_users(spark, data_dir)
 
 
 def user_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request bodies user ingest cannot accept, unchanged, with a reason."""
-    return rejected(bound_user_requests(spark, data_dir))
+    return _outcome(spark, user_ingest(spark, data_dir), "rejected").select(
+        "request_id", "body", "reason")
 
 
 def ingest_company_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed company records from accepted request bodies, appended to a company log."""
-    companies = accepted(bound_company_requests(spark, data_dir))
-    staged = companies.withColumn("batch", F.date_format(F.col("received_at"), "yyyyMMdd"))
-    path = new_output_dir(spark, "ingested_companies")
-    append_requests_to_log(staged.select("request_id", *schemas.COMPANY_FIELDS, "batch"), path)
-    return spark.read.parquet(path).select("request_id", *schemas.COMPANY_FIELDS)
+    return accepted_companies(spark, data_dir)
 
 
 def company_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request bodies company ingest cannot accept, unchanged, with a reason."""
-    return rejected(bound_company_requests(spark, data_dir))
+    return _outcome(spark, company_ingest(spark, data_dir), "rejected").select(
+        "request_id", "body", "reason")
 
 
 def fan_out_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,15 +101,12 @@ def fan_out_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each output is a separate write that replaces its own folder, so a failed
     and retried output neither loses nor doubles rows and never touches the
-    other outputs.  The accepted rows are persisted across the three writes.
+    other outputs.  All three copy the accepted rows of the ingest table.
     """
-    companies = accepted_companies(spark, data_dir).persist()
+    companies = accepted_companies(spark, data_dir).select("request_id", "company_id")
     root = new_output_dir(spark, "company_fan_out")
-    try:
-        for target in COMPANY_TARGETS:
-            write_table(companies.select("request_id", "company_id"), f"{root}/target={target}")
-    finally:
-        companies.unpersist()
+    for target in COMPANY_TARGETS:
+        write_table(companies, f"{root}/target={target}")
     return spark.read.parquet(root).select("target", "request_id", "company_id")
 
 

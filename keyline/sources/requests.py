@@ -99,14 +99,16 @@ def bind_requests(requests: DataFrame, fields: list[Field], body: str = "body")
           for f in fields],
         *[F.try_variant_get(F.col("_v"), f"$.{f.json}", "string").alias(f"_s_{f.json}")
           for f in fields]).drop("_v")
-    reason = F.when(~F.col("_obj"), F.lit("not a JSON object"))
-    values = []
+    values, reasons = [], [F.when(~F.col("_obj"), F.lit("not a JSON object"))]
     for f in fields:
         value, why = _bind(f)
         values.append(value.alias(f.column))
-        reason = reason.when(why.isNotNull(), why)
+        reasons.append(why)
+    # One small rule per field, combined by coalesce: the first failing field
+    # names the reason.  Small expressions keep the generated code compact.
     helper = ["_obj"] + [f"_t_{f.json}" for f in fields] + [f"_s_{f.json}" for f in fields]
-    return prepared.select(*requests.columns, *values, reason.alias("reason")).drop(*helper)
+    return prepared.select(*requests.columns, *values,
+                           F.coalesce(*reasons).alias("reason")).drop(*helper)
 
 
 def accepted(bound: DataFrame) -> DataFrame:
