@@ -152,3 +152,79 @@ FROM (SELECT c.*, t - t % 120000 - k * 120000 AS ws FROM {_CLOCKED} c, range(5)
 WHERE ws + 600000 + 30000 > clock
 GROUP BY sensor_id, ws
 """
+
+
+def session_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session results as they change in arrival order.
+
+    Each reading retracts the sessions it touches (``is_delete`` true) and
+    emits the merged one; ``seq`` is the arriving reading and ``change_no``
+    orders its changes.  Folding by (sensor, window) with the last change
+    winning gives the final sessions.
+    """
+    from keyline.operators.session_replay import replay_sessions
+    r = readings(spark, data_dir)
+    out = replay_sessions(r, SESSION_GAP_MS, grace_ms=None, emit_changes=True)
+    return out.select("sensor_id", "seq", "change_no", "is_delete", "window_start", "window_end",
+                      "total_temp", "count", "average_temp")
+
+
+def session_avg_on_time(spark: SparkSession, data_dir: str, grace_ms: int = GRACE_MS) -> DataFrame:
+    """Sessions per sensor ignoring readings that arrived after their session closed.
+
+    A reading is ignored when the session it would join (merged with every
+    session it touches) ended more than gap + grace before its partition's
+    clock on arrival.
+    """
+    from keyline.operators.session_replay import replay_sessions
+    r = clocked_readings(spark, data_dir)
+    out = replay_sessions(r, SESSION_GAP_MS, grace_ms=grace_ms, emit_changes=False)
+    return out.select(*[c for c in ["sensor_id", "total_temp", "count", "average_temp",
+                                    "window_start", "window_end"]])
+
+
+def sliding_avg_on_time(spark: SparkSession, data_dir: str, grace_ms: int = GRACE_MS) -> DataFrame:
+    """Sliding windows where a reading counts only if the window was still open on arrival.
+
+    A window [s, s + size] is closed for a reading x when its end plus grace
+    is before x's partition clock on arrival.  Sums over all readings come
+    from the ordinary sliding windows; then only readings whose clock is
+    already past their own time plus grace can be late for any window, and
+    those few are joined to the windows holding them (a band join on time
+    buckets) and subtracted.  Windows left without readings are dropped.
+    """
+    from keyline.operators.joins import interval_pairs
+    r = clocked_readings(spark, data_dir)
+    base = windows.sliding_means(r, "sensor_id", "t", "temp", SLIDE_MS, order=None)
+    maybe_late = r.where(F.col("clock") > F.col("t") + F.lit(grace_ms)).select(
+        "sensor_id", "t", "temp", "clock")
+    starts = base.select("sensor_id", F.col("window_start").alias("t"))
+    pairs = interval_pairs(starts, maybe_late, "sensor_id", "t", 0, SLIDE_MS)
+    late = pairs.where(F.col("l_t") + F.lit(SLIDE_MS + grace_ms) < F.col("r_clock"))
+    corrections = late.groupBy(F.col("l_sensor_id").alias("sensor_id"),
+                               F.col("l_t").alias("window_start")).agg(
+        F.sum("r_temp").cast("double").alias("_late_total"), F.count(F.lit(1)).alias("_late_count"))
+    out = base.join(corrections, ["sensor_id", "window_start"], "left")
+    out = out.select(
+        "sensor_id",
+        (F.col("total_temp") - F.coalesce(F.col("_late_total"), F.lit(0.0))).alias("total_temp"),
+        (F.col("count") - F.coalesce(F.col("_late_count"), F.lit(0))).alias("count"),
+        "window_start", "window_end").where(F.col("count") > 0)
+    return out.select("sensor_id", "total_temp", "count",
+                      (F.col("total_temp") / F.col("count")).alias("average_temp"),
+                      "window_start", "window_end")
+
+
+_SLIDING_PAIRS = f"""
+WITH r AS {_CLOCKED},
+a AS (SELECT DISTINCT sensor_id, greatest(t - 300000, 0) AS ws FROM r
+      UNION SELECT DISTINCT sensor_id, t + 1 FROM r)"""
+
+SLIDING_AVG_ON_TIME_SQL = _SLIDING_PAIRS + """
+SELECT a.sensor_id, CAST(sum(r.temp) AS DOUBLE) AS total_temp, count(*) AS count,
+       CAST(sum(r.temp) AS DOUBLE) / count(*) AS average_temp,
+       a.ws AS window_start, a.ws + 300000 AS window_end
+FROM a JOIN r ON r.sensor_id = a.sensor_id AND r.t BETWEEN a.ws AND a.ws + 300000
+WHERE a.ws + 300000 + 30000 >= r.clock
+GROUP BY a.sensor_id, a.ws
+"""

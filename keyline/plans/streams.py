@@ -113,3 +113,17 @@ def stream_table_left_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                     tagged_line("[LEFT]", [("userId", F.col("user_id")), ("name", name),
                                            ("company", company), ("industry", industry),
                                            ("country", country)]).alias("line"))
+
+
+def table_fk_join_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts and retractions of the maintained user-company foreign-key join.
+
+    ``user_key`` keys each change; ``is_delete`` marks a retraction; folding
+    the changes in ``batch_id`` order gives the current join.
+    """
+    from keyline.streaming.fk_join import run_fk_join
+    out, ck = _folders(spark, "fk_join_changes")
+    run_fk_join(spark, data_dir, out, ck)
+    return read_batches(spark, out).select(
+        "user_key", "is_delete", "user_id", "company_id", "name", "company", "country", "line",
+        "batch_id")
