@@ -52,30 +52,34 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: str,
     d = df.withColumn("_blk", block_of(F.col(order), width))
     for name, expr in {**sums, **maxes}.items():
         d = d.withColumn(f"_v_{name}", expr)
+    raw = d
     part = keys + ["_blk"]
     if dedupe:
+        # One shuffle by (key, block) serves both the copy removal and the
+        # running window below.
+        d = d.repartition(*part)
         d = (d.withColumn("_copy", F.row_number().over(
                 Window.partitionBy(*part, order).orderBy(order)))
               .where(F.col("_copy") == 1).drop("_copy"))
-    base = d
     run = Window.partitionBy(*part).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    windowed = d
     for name in sums:
-        d = d.withColumn(f"_r_{name}", F.sum(f"_v_{name}").over(run))
+        windowed = windowed.withColumn(f"_r_{name}", F.sum(f"_v_{name}").over(run))
     for name in maxes:
-        d = d.withColumn(f"_r_{name}", F.max(f"_v_{name}").over(run))
+        windowed = windowed.withColumn(f"_r_{name}", F.max(f"_v_{name}").over(run))
 
-    # Per-block totals, then the carry of all earlier blocks of the key.  The
-    # summary groups by the window's own partitioning, so it adds no shuffle
-    # of the full rows; only the small summary is shuffled again.
+    # Per-block totals, then the carry of all earlier blocks of the key.
+    # Maxima ignore copies, so their summary is aggregated straight from the
+    # input with map-side partial aggregation; sums need the copy-free rows.
     aggs = [F.sum(f"_v_{n}").alias(f"_b_{n}") for n in sums]
     aggs += [F.max(f"_v_{n}").alias(f"_b_{n}") for n in maxes]
-    summary = base.groupBy(*part).agg(*aggs)
+    summary = (d if sums and dedupe else raw).groupBy(*part).agg(*aggs)
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.sum(f"_b_{n}").over(before).alias(f"_c_{n}") for n in sums]
     carry_cols += [F.max(f"_b_{n}").over(before).alias(f"_c_{n}") for n in maxes]
     carry = summary.select(*keys, "_blk", *carry_cols)
 
-    out = d.join(carry, on=keys + ["_blk"], how="left")
+    out = windowed.join(carry, on=keys + ["_blk"], how="left")
     for name in sums:
         out = out.withColumn(name, F.coalesce(F.col(f"_c_{name}"), F.lit(0)) + F.col(f"_r_{name}"))
     for name in maxes:
