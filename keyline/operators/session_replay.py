@@ -100,6 +100,10 @@ def replay_sessions(readings: DataFrame, gap_ms: int, grace_ms: int | None = Non
         return _replay(pdf, gap_ms, grace_ms, emit_changes)
 
     final = final.withColumn("_group", F.floor(F.col("session_start") / F.lit(group_ms)))
+    # A fixed partition count keeps adaptive execution from merging the small
+    # shuffle into a few partitions, which would run the Python replay serially.
+    n = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    final = final.repartition(n, "sensor_id", "_group")
     out = final.groupBy("sensor_id", "_group").applyInPandas(run, schema=CHANGE_SCHEMA)
     out = out.withColumn("average_temp", F.col("total_temp") / F.col("count"))
     return out.withColumnRenamed("sensor_id", key)

@@ -13,6 +13,7 @@ from keyline.functions import epoch_ms
 from keyline.operators import windows
 from keyline.operators.aggregates import mean_parts, merge_means
 from keyline.operators.ordered import partition_clock
+from keyline.session import checkpoint_root
 from keyline.sources import distinct_records, read_log
 
 TUMBLE_MS = 5 * windows.MINUTE_MS
@@ -194,8 +195,13 @@ def sliding_avg_on_time(spark: SparkSession, data_dir: str, grace_ms: int = GRAC
     buckets) and subtracted.  Windows left without readings are dropped.
     """
     from keyline.operators.joins import interval_pairs
+    base = windows.sliding_means(readings(spark, data_dir, dedupe=False), "sensor_id", "t",
+                                 "temp", SLIDE_MS, order="seq")
+    # The window sums feed both the band join and the final subtraction;
+    # a reliable checkpoint (in the shared checkpoint folder) computes them once.
+    checkpoint_root(spark)
+    base = base.checkpoint(eager=True)
     r = clocked_readings(spark, data_dir)
-    base = windows.sliding_means(r, "sensor_id", "t", "temp", SLIDE_MS, order=None)
     maybe_late = r.where(F.col("clock") > F.col("t") + F.lit(grace_ms)).select(
         "sensor_id", "t", "temp", "clock")
     starts = base.select("sensor_id", F.col("window_start").alias("t"))
