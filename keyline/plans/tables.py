@@ -177,3 +177,19 @@ WITH starts AS (
 SELECT DISTINCT r.* FROM reading_log r JOIN starts s USING (log_partition)
 WHERE r.seq >= s.start_seq
 """
+
+EXPORT_USER_JSON_SQL = CURRENT_USERS_SQL.replace(
+    """SELECT user_id, company_id, first_name, last_name, status, country, department,
+       active, created_at, age, salary, seq, ts""",
+    """SELECT user_id, CAST(json_object('userId', user_id, 'companyId', company_id,
+       'firstName', first_name, 'lastName', last_name, 'status', status, 'country', country,
+       'department', department, 'active', active, 'createdAt', created_at,
+       'age', coalesce(age, 0), 'salary', coalesce(salary, 0.0)) AS VARCHAR) AS json""")
+
+EXPORT_COMPANY_JSON_SQL = CURRENT_COMPANIES_SQL.replace(
+    """SELECT company_id, name, industry, country, address, employee_count, revenue,
+       updated_at, seq, ts""",
+    """SELECT company_id, CAST(json_object('companyId', company_id, 'name', name,
+       'industry', industry, 'country', country, 'address', address,
+       'employeeCount', coalesce(employee_count, 0), 'revenue', coalesce(revenue, 0.0),
+       'updatedAt', updated_at, 'softwareCompany', false) AS VARCHAR) AS json""")
