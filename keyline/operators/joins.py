@@ -23,12 +23,17 @@ LONG_MIN = -(1 << 63)
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      bound: DataFrame | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
 
-    Larger sides are left to a shuffle join (with adaptive skew splitting).
+    ``bound`` is a cheaper frame with at least as many rows as ``df`` (for a
+    table snapshot, the raw changelog, whose Parquet row count comes from file
+    footers); counting it proves the bound without computing ``df``.  Larger
+    sides are left to a shuffle join, which adaptive execution may still turn
+    into a broadcast from measured sizes, and splits when skewed.
     """
-    n = df.count()
+    n = (bound if bound is not None else df).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -58,6 +58,14 @@ def user_dead_letters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", "record_key", *schemas.USER_FIELDS, *DLT_META)
 
 
+def consume_companies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acknowledged company records from the restartable company consumer."""
+    out, ck = _folders(spark, "company_consumer_stream")
+    jobs.run_company_consumer(spark, data_dir, out, ck, AS_OF_MS)
+    return jobs.consumed(spark, out, "ack").select(
+        "seq", "log_partition", "log_offset", "company_id", "name")
+
+
 def company_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company statistics maintained as a stream; the last update per company."""
     out, ck = _folders(spark, "company_stats_stream")

@@ -33,23 +33,29 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_log_stream(spark: SparkSession, source: str, name: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                    options: dict[str, str] | None = None) -> DataFrame:
     """Read a log as a stream.
 
-    ``source`` is a folder of Parquet files that grows as the log grows; when
-    ``name`` is given, only files called ``<name>.parquet`` or
+    By default ``source`` is a folder of Parquet files that grows as the log
+    grows; when ``name`` is given, only files called ``<name>.parquet`` or
     ``<name>-*.parquet`` in that folder are read, so a data folder holding
-    several tables can serve as the source of one of them.
+    several tables can serve as the source of one of them.  Another streaming
+    source (for example ``kafka``, where its connector is installed) is used
+    by passing ``fmt`` and its ``options``; its rows must then be decoded into
+    the log's columns by the caller.
     """
+    reader = spark.readStream.format(fmt)
+    if fmt != "parquet":
+        return reader.options(**(options or {})).load()
     schema = schemas.TABLE_SCHEMAS[name] if name else None
-    reader = spark.readStream.format("parquet")
     if schema is not None:
         reader = reader.schema(schema)
     if name:
         reader = reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(source)
+    return reader.options(**(options or {})).load(source)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

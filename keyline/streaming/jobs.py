@@ -16,7 +16,7 @@ from keyline import schemas
 from keyline.functions import epoch_ms
 from keyline.operators import aggregates, routing
 from keyline.operators.changelog import fold_changes, latest_per_key
-from keyline.operators.validation import RETRIES, classify, user_rules
+from keyline.operators.validation import RETRIES, classify, company_rules, user_rules
 from keyline.sources.logs import read_log_stream
 from keyline.streaming.runner import (batch_folder_writer, read_batches, run_until_caught_up,
                                       use_rocksdb_state)
@@ -70,17 +70,17 @@ def folded_users(spark: SparkSession, out_dir: str) -> DataFrame:
 CONSUMED_COLUMNS = ["seq", "log_partition", "log_offset", "user_id", "first_name", "last_name"]
 
 
-def run_user_consumer(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                      as_of_ms: int, max_files_per_trigger: int | None = None) -> None:
-    """Skip INACTIVE, dead-letter tombstones and blank ids, acknowledge the rest."""
-    log = distinct_stream(read_log_stream(spark, source, "user_log", max_files_per_trigger))
-    log = log.where(routing.not_inactive(F.col("status")))
-    c = classify(log, user_rules())
+def _run_consumer(spark, source, out_dir, checkpoint, name, rules, topic, payload, as_of_ms,
+                  skip=None, max_files_per_trigger=None) -> None:
+    log = distinct_stream(read_log_stream(spark, source, name, max_files_per_trigger))
+    if skip is not None:
+        log = log.where(skip)
+    c = classify(log, rules)
     failed = F.col("error_message").isNotNull()
     out = c.select(
-        "seq", "log_partition", "log_offset", "record_key", *schemas.USER_FIELDS,
-        F.when(failed, F.lit("user-topic.DLT")).alias("topic"),
-        F.when(failed, F.lit("user-topic")).alias("original_topic"),
+        "seq", "log_partition", "log_offset", "record_key", *payload,
+        F.when(failed, F.lit(f"{topic}.DLT")).alias("topic"),
+        F.when(failed, F.lit(topic)).alias("original_topic"),
         F.col("log_partition").alias("original_partition"),
         F.col("log_offset").alias("original_offset"), "error_message",
         F.when(failed, F.when(F.col("retryable"), F.lit(1 + RETRIES)).otherwise(F.lit(1)))
@@ -90,6 +90,21 @@ def run_user_consumer(spark: SparkSession, source: str, out_dir: str, checkpoint
     run_until_caught_up(out, checkpoint, "append", batch_folder_writer(out_dir, ["outcome"]))
 
 
+def run_user_consumer(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                      as_of_ms: int, max_files_per_trigger: int | None = None) -> None:
+    """Skip INACTIVE, dead-letter tombstones and blank ids, acknowledge the rest."""
+    _run_consumer(spark, source, out_dir, checkpoint, "user_log", user_rules(), "user-topic",
+                  schemas.USER_FIELDS, as_of_ms, routing.not_inactive(F.col("status")),
+                  max_files_per_trigger)
+
+
+def run_company_consumer(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                         as_of_ms: int, max_files_per_trigger: int | None = None) -> None:
+    """Dead-letter tombstones and company id ABC after retries, acknowledge the rest."""
+    _run_consumer(spark, source, out_dir, checkpoint, "company_log", company_rules(),
+                  "company-topic", schemas.COMPANY_FIELDS, as_of_ms, None, max_files_per_trigger)
+
+
 def consumed(spark: SparkSession, out_dir: str, outcome: str) -> DataFrame:
     return read_batches(spark, out_dir).where(F.col("outcome") == outcome)
 

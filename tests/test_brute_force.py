@@ -1,6 +1,5 @@
 """Jobs without a plain-SQL statement, checked against direct Python versions."""
 
-import bisect
 import math
 
 import duckdb
