@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tables written in many batch folders are listed by a bounded number of
+    # tasks rather than one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
 }
 
 

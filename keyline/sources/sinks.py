@@ -36,7 +36,10 @@ def write_batches(df: DataFrame, path: str, batch_cols: list[str]) -> None:
     leave the table unchanged; the commit protocol moves each folder into
     place only when the job commits.
     """
-    # One task writes each batch, so a batch is one file in one folder.
-    (df.repartition(*batch_cols).write.mode("overwrite")
+    # One task writes each batch, so a batch is one file in one folder.  An
+    # explicit partition count keeps adaptive execution from merging the
+    # (often small) shuffle into a few tasks that would write folders serially.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(n, *batch_cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*batch_cols).parquet(path))
