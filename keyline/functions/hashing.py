@@ -1,13 +1,17 @@
-"""32-bit MurmurHash2 (Kafka's default key partitioner) as a column expression.
+"""32-bit MurmurHash2 (Kafka's default key partitioner) over UTF-8 key bytes.
 
-Spark's ``hash`` is Murmur3 and gives different partitions, so the key hash is
-spelled out with 64-bit integer arithmetic kept inside the unsigned 32-bit
-range.  Multiplication is split into 16-bit halves so that no intermediate
-value leaves the range of a long (ANSI mode would otherwise raise on overflow).
+Spark's built-in hashes (Murmur3, xxHash64, CRC32) give different partitions,
+so the hash is computed in an Arrow-batched pandas UDF: each batch's keys are
+hashed together with numpy 32-bit arithmetic, one pass per 4-byte word
+position across all keys, with no per-row Python.  The modulo and sign rules
+of the partitioner stay in Spark expressions.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,54 +20,57 @@ SEED = 0x9747B28C
 M = 0x5BD1E995
 R = 24
 
-_MASK32 = 0xFFFFFFFF
-_MASK16 = 0xFFFF
 
-
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Keeps the expression linear in size where a value is used more than once.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def _mul32(a: Column, b: int) -> Column:
-    """(a * b) mod 2^32 for 0 <= a < 2^32 and a constant 0 <= b < 2^32."""
-    def body(x):
-        lo = x.bitwiseAND(F.lit(_MASK16)) * F.lit(b)
-        hi = F.shiftleft((F.shiftright(x, 16) * F.lit(b)).bitwiseAND(F.lit(_MASK16)), 16)
-        return (lo + hi).bitwiseAND(F.lit(_MASK32))
-    return _let(a, body)
-
-
-def _xor_shift(a: Column, bits: int) -> Column:
-    """a ^ (a >>> bits) for an unsigned 32-bit value held in a long."""
-    return _let(a, lambda x: x.bitwiseXOR(F.shiftright(x, bits)))
-
-
-def _le_word(hex_chars: Column) -> Column:
-    """Little-endian unsigned value of up to four bytes given as hex pairs."""
-    pairs = F.regexp_extract_all(hex_chars, F.lit("(..)"), 1)
-    rev = F.array_join(F.reverse(pairs), "")
-    return F.coalesce(F.conv(rev, 16, 10).cast("long"), F.lit(0).cast("long"))
+def murmur2_batch(keys: pd.Series) -> np.ndarray:
+    """Signed 32-bit MurmurHash2 of each key's UTF-8 bytes (null hashes as '')."""
+    arr = pa.array(keys.fillna(""), type=pa.string()).cast(pa.binary())
+    bufs = arr.buffers()
+    offsets = np.frombuffer(bufs[1], dtype=np.int32, count=len(arr) + 1, offset=arr.offset * 4)
+    data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, np.uint8)
+    data = np.concatenate([data, np.zeros(4, np.uint8)])
+    starts = offsets[:-1].astype(np.int64)
+    lengths = (offsets[1:] - offsets[:-1]).astype(np.int64)
+    n_words = lengths // 4
+    m = np.uint32(M)
+    with np.errstate(over="ignore"):
+        h = np.uint32(SEED) ^ lengths.astype(np.uint32)
+        for w in range(int(n_words.max()) if len(n_words) else 0):
+            active = n_words > w
+            at = starts[active] + 4 * w
+            k = (data[at].astype(np.uint32) | (data[at + 1].astype(np.uint32) << np.uint32(8))
+                 | (data[at + 2].astype(np.uint32) << np.uint32(16))
+                 | (data[at + 3].astype(np.uint32) << np.uint32(24)))
+            k = k * m
+            k ^= k >> np.uint32(R)
+            k = k * m
+            h[active] = (h[active] * m) ^ k
+        # The last one to three bytes are mixed in as one little-endian value.
+        rest = lengths % 4
+        base = starts + 4 * n_words
+        tail = np.zeros(len(h), np.uint32)
+        for b in (2, 1, 0):
+            sel = rest > b
+            tail[sel] |= data[base[sel] + b].astype(np.uint32) << np.uint32(8 * b)
+        has = rest > 0
+        h[has] = (h[has] ^ tail[has]) * m
+        h ^= h >> np.uint32(13)
+        h = h * m
+        h ^= h >> np.uint32(15)
+    return h.view(np.int32)
+
+
+def _hash_keys(keys: pd.Series) -> pd.Series:
+    return pd.Series(murmur2_batch(keys), index=keys.index)
+
+
+_UDF = []
 
 
 def murmur2(key: Column) -> Column:
     """Signed 32-bit MurmurHash2 of the UTF-8 bytes of a string column."""
-    def on_hex(hx):
-        n_bytes = (F.length(hx) / 2).cast("long")
-        words = F.transform(F.regexp_extract_all(hx, F.lit("(.{8})"), 1), _le_word)
-        mixed = F.transform(words, lambda w: _mul32(_xor_shift(_mul32(w, M), R), M))
-        h0 = n_bytes.bitwiseXOR(F.lit(SEED).cast("long")).bitwiseAND(F.lit(_MASK32))
-        h = F.aggregate(mixed, h0, lambda acc, k: _mul32(acc, M).bitwiseXOR(k))
-        # The last one to three bytes, if any, are mixed in as one little-endian value.
-        rest = hx.substr(F.size(words) * 8 + 1, F.lit(8))
-        h = _let(h, lambda x: F.when(F.length(rest) > 0,
-                                     _mul32(x.bitwiseXOR(_le_word(rest)), M)).otherwise(x))
-        h = _xor_shift(_mul32(_xor_shift(h, 13), M), 15)
-        return _let(h, lambda x: F.when(x >= F.lit(1 << 31), x - F.lit(1 << 32)).otherwise(x))
-    return _let(F.hex(F.encode(key, "UTF-8")), on_hex).cast("int")
+    if not _UDF:  # created on first use: defining a UDF needs an active session
+        _UDF.append(F.pandas_udf(_hash_keys, "int"))
+    return _UDF[0](key)
 
 
 def kafka_partition(key: Column, n: int) -> Column:
