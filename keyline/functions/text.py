@@ -17,8 +17,8 @@ _NAME_SPLIT_RE = r"[ \t\n\x0B\f\r]+"
 
 
 def is_blank(c: Column) -> Column:
-    """True when the string is empty or only whitespace; null counts as blank."""
-    return F.coalesce(c.rlike(_BLANK_RE), F.lit(True))
+    """True when the string is empty or only whitespace (a null is not blank)."""
+    return F.coalesce(c.rlike(_BLANK_RE), F.lit(False))
 
 
 def java_trim(c: Column) -> Column:
