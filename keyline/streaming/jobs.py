@@ -16,7 +16,7 @@ from keyline import schemas
 from keyline.functions import epoch_ms
 from keyline.operators import aggregates, routing
 from keyline.operators.changelog import fold_changes, latest_per_key
-from keyline.operators.validation import RETRIES, classify, company_rules, user_rules
+from keyline.operators.validation import company_rules, consumer_outcomes, user_rules
 from keyline.sources.logs import read_log_stream
 from keyline.streaming.runner import (batch_folder_writer, read_batches, run_until_caught_up,
                                       use_rocksdb_state)
@@ -75,18 +75,7 @@ def _run_consumer(spark, source, out_dir, checkpoint, name, rules, topic, payloa
     log = distinct_stream(read_log_stream(spark, source, name, max_files_per_trigger))
     if skip is not None:
         log = log.where(skip)
-    c = classify(log, rules)
-    failed = F.col("error_message").isNotNull()
-    out = c.select(
-        "seq", "log_partition", "log_offset", "record_key", *payload,
-        F.when(failed, F.lit(f"{topic}.DLT")).alias("topic"),
-        F.when(failed, F.lit(topic)).alias("original_topic"),
-        F.col("log_partition").alias("original_partition"),
-        F.col("log_offset").alias("original_offset"), "error_message",
-        F.when(failed, F.when(F.col("retryable"), F.lit(1 + RETRIES)).otherwise(F.lit(1)))
-         .cast("int").alias("max_attempts"),
-        F.when(failed, F.lit(as_of_ms)).cast("long").alias("error_timestamp"),
-        F.when(failed, F.lit("dead")).otherwise(F.lit("ack")).alias("outcome"))
+    out = consumer_outcomes(log, rules, topic, payload, as_of_ms)
     run_until_caught_up(out, checkpoint, "append", batch_folder_writer(out_dir, ["outcome"]))
 
 
