@@ -100,7 +100,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, time_ms: str,
 def asof_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
               left_order: str, right_order: str, right_tiebreak: str,
               value_cols: list[str], how: str = "inner", width: int | None = None,
-              target_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+              target_rows: int = DEFAULT_BLOCK_ROWS, left_id: str | None = None) -> DataFrame:
     """Each left row with the right row of the same key and the largest
     (``right_order``, ``right_tiebreak``) whose ``right_order`` is at most the
     left row's ``left_order``.
@@ -108,15 +108,18 @@ def asof_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     The match is returned whole as the struct column ``match`` (its fields are
     ``value_cols``), so a tombstone or a null field in the latest version never
     lets an older version show through.  ``how`` = ``left`` keeps left rows
-    without a match (``match`` null); null left keys never match.
+    without a match (``match`` null); null left keys never match.  With
+    ``left_id``, repeated left rows (equal id) are returned once; repeated
+    right rows need no removal, being identical versions.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how}")
     if width is None:
         width = block_width(left, left_order, target_rows)
-    left_cols = left.columns
     L = left.select(F.col(left_key).alias("_k"), F.col(left_order).cast("long").alias("_t"),
-                    F.struct(*left_cols).alias("_l"))
-    nokey = L.where(F.col("_k").isNull())
-    L = L.where(F.col("_k").isNotNull()).withColumn("_b", _bucket(F.col("_t"), width))
+                    (F.col(left_id) if left_id else F.lit(None)).cast("long").alias("_id"),
+                    F.struct(*left.columns).alias("_l"))
+    L = L.withColumn("_b", _bucket(F.col("_t"), width))
     R = right.select(F.col(right_key).alias("_k"), F.col(right_order).cast("long").alias("_t"),
                      F.col(right_tiebreak).cast("long").alias("_tb"),
                      F.struct(*value_cols).alias("_v")).where(F.col("_k").isNotNull())
@@ -127,8 +130,9 @@ def asof_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     latest = Window.partitionBy("_k", "_b").orderBy(F.col("_t").desc(), F.col("_tb").desc())
     last_in_bucket = (R.withColumn("_n", F.row_number().over(latest))
                        .where(F.col("_n") == 1).select("_k", "_b", "_v"))
-    wanted = L.select("_k", "_b").distinct()
-    seeds = (wanted.select("_k", "_b", F.lit(0).alias("_side"), F.lit(None).cast(R.schema["_v"].dataType).alias("_v"))
+    wanted = L.where(F.col("_k").isNotNull()).select("_k", "_b").distinct()
+    null_v = F.lit(None).cast(R.schema["_v"].dataType)
+    seeds = (wanted.select("_k", "_b", F.lit(0).alias("_side"), null_v.alias("_v"))
              .unionByName(last_in_bucket.withColumn("_side", F.lit(1))))
     upto = Window.partitionBy("_k").orderBy("_b", "_side").rowsBetween(Window.unboundedPreceding, 0)
     seeds = (seeds.withColumn("_seed", F.last("_v", ignorenulls=True).over(upto))
@@ -137,19 +141,22 @@ def asof_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                           F.col("_seed").alias("_v")))
 
     null_l = F.lit(None).cast(L.schema["_l"].dataType)
-    null_v = F.lit(None).cast(R.schema["_v"].dataType)
-    rows = (L.select("_k", "_b", "_t", F.lit(1).alias("_ord"), F.lit(None).cast("long").alias("_tb"),
+    none = F.lit(None).cast("long")
+    rows = (L.select("_k", "_b", "_t", F.lit(1).alias("_ord"), none.alias("_tb"), "_id",
                      null_v.alias("_v"), "_l")
-            .unionByName(R.select("_k", "_b", "_t", F.lit(0).alias("_ord"), "_tb", "_v", null_l.alias("_l")))
-            .unionByName(seeds.select("_k", "_b", "_t", F.lit(0).alias("_ord"), "_tb", "_v", null_l.alias("_l"))))
+            .unionByName(R.select("_k", "_b", "_t", F.lit(0).alias("_ord"), "_tb", none.alias("_id"),
+                                  "_v", null_l.alias("_l")))
+            .unionByName(seeds.select("_k", "_b", "_t", F.lit(0).alias("_ord"), "_tb",
+                                      none.alias("_id"), "_v", null_l.alias("_l"))))
     running = (Window.partitionBy("_k", "_b").orderBy("_t", "_ord", "_tb")
                .rowsBetween(Window.unboundedPreceding, 0))
     out = (rows.withColumn("match", F.last("_v", ignorenulls=True).over(running))
-               .where(F.col("_ord") == 1).select("_l", "match"))
-    if how == "left":
-        out = out.unionByName(nokey.select("_l", F.lit(None).cast(R.schema["_v"].dataType).alias("match")))
-    elif how == "inner":
+               .where(F.col("_ord") == 1))
+    if left_id:
+        # Copies of a left row share key and bucket, so this reuses the
+        # window's partitioning.
+        first = Window.partitionBy("_k", "_b", "_id").orderBy("_id")
+        out = out.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
+    if how == "inner":
         out = out.where(F.col("match").isNotNull())
-    else:
-        raise ValueError(f"unsupported join type {how}")
     return out.select("_l.*", "match")

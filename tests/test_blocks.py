@@ -49,7 +49,7 @@ def test_asof_blocks(spark, data):
     for order in ["seq", "t"]:
         def run(width):
             return asof_join(users, versions, "company_id", "record_key", order, order, "seq",
-                             ["is_delete", "name"], how="left", width=width)
+                             ["is_delete", "name"], how="left", width=width, left_id="seq")
         small = 10**10 if order == "seq" else 3_600_000
         _same(run(small), run(HUGE))
 
