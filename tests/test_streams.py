@@ -125,3 +125,37 @@ def test_fk_join_changes_fold_to_the_final_join(spark, data_root, scratch):
     folded = fold_join_changes(read_batches(spark, out)).select("user_id", "company_id", "name",
                                                                 "company", "country", "line")
     _same(folded, joins.table_fk_join_inner(spark, data))
+
+
+def test_interval_join_stream_pairs_are_band_pairs_once(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    os.makedirs(src)
+    _grow_and_run(data, src, ["user_log"], 3, lambda: jobs.run_interval_join(spark, src, out, ck))
+    pairs = read_batches(spark, out)
+    assert pairs.count() == pairs.select("left_seq", "right_seq").distinct().count()
+    users = joins.clocked_users(spark, data).select("seq", "record_key", "t")
+    l = users.select(*[F.col(c).alias(f"l_{c}") for c in users.columns])
+    r = users.select(*[F.col(c).alias(f"r_{c}") for c in users.columns])
+    band = l.join(r, (F.col("l_record_key") == F.col("r_record_key"))
+                  & (F.col("r_t") - F.col("l_t")).between(-300_000, 300_000))
+    extra = pairs.select("left_seq", "right_seq").subtract(
+        band.select(F.col("l_seq").alias("left_seq"), F.col("r_seq").alias("right_seq")))
+    assert extra.count() == 0
+    assert pairs.count() > 0
+
+
+def test_window_streams_publish_each_window_consistently(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    from keyline.plans import readings
+    for name, run, final in [
+            ("tumbling", jobs.run_tumbling, jobs.final_windows),
+            ("session", jobs.run_sessions, lambda s, o: read_batches(s, o))]:
+        src, out, ck = f"{scratch}/{name}/src", f"{scratch}/{name}/out", f"{scratch}/{name}/ck"
+        os.makedirs(src)
+        _grow_and_run(data, src, ["reading_log"], 3, lambda: run(spark, src, out, ck))
+        result = final(spark, out)
+        keys = result.select("sensor_id", "window_start")
+        assert keys.count() == keys.distinct().count()
+        total = result.agg(F.sum("count")).first()[0]
+        assert 0 < total <= readings.readings(spark, data).count()
