@@ -9,9 +9,10 @@ stream time at its arrival.
 Arrival-order sessions are subsets of the final sessions (computed over all
 readings in time order): a session only grows by merging, and ignoring a
 reading can only split one.  So every final session is replayed on its own,
-in ``applyInPandas`` groups of whole sessions (sensor and the day a session
-starts): a hot sensor is spread over its days instead of one task, and all
-readings a decision depends on are in the same group.
+in ``applyInPandas`` groups of whole sessions, hashed on (sensor, session
+start) into a few buckets per shuffle partition: a hot sensor's sessions are
+spread over many tasks, all readings a decision depends on are in the same
+group, and groups are few enough that per-group overhead stays small.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ from pyspark.sql import types as T
 
 from keyline.operators.windows import HOUR_MS, session_starts
 
-DAY_MS = 86_400_000
-
 CHANGE_SCHEMA = T.StructType([
     T.StructField("sensor_id", T.StringType()), T.StructField("seq", T.LongType()),
     T.StructField("change_no", T.IntegerType()), T.StructField("is_delete", T.BooleanType()),
@@ -37,17 +36,19 @@ CHANGE_SCHEMA = T.StructType([
 
 
 def _replay(pdf: pd.DataFrame, gap_ms: int, grace_ms: int | None, emit_changes: bool) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq", kind="stable")
-    sensor = pdf["sensor_id"].iloc[0]
-    starts: list[int] = []          # session starts, sorted
-    sessions: dict[int, list] = {}  # start -> [start, end, total, count]
+    """Replay the readings of any number of sensors in arrival order."""
+    pdf = pdf.sort_values(["sensor_id", "seq"], kind="stable")
+    open_sessions: dict[str, tuple[list[int], dict[int, list]]] = {}
     out = []
+    sensors = pdf["sensor_id"].to_numpy()
     ts = pdf["t"].to_numpy()
     temps = pdf["temp"].to_numpy()
     seqs = pdf["seq"].to_numpy()
     clocks = pdf["clock"].to_numpy() if grace_ms is not None else None
     for i in range(len(pdf)):
-        t, temp, seq = int(ts[i]), float(temps[i]), int(seqs[i])
+        sensor, t, temp, seq = sensors[i], int(ts[i]), float(temps[i]), int(seqs[i])
+        # Per sensor: session starts (sorted) and sessions by start.
+        starts, sessions = open_sessions.setdefault(sensor, ([], {}))
         touched = []
         # Sessions are disjoint and sorted by start; those touching t start at
         # most one gap after t and end at most one gap before it.
@@ -77,7 +78,8 @@ def _replay(pdf: pd.DataFrame, gap_ms: int, grace_ms: int | None, emit_changes:
         if emit_changes:
             out.append((sensor, seq, n, False, m_start, m_end, total, count))
     if not emit_changes:
-        out = [(sensor, None, 0, False, s[0], s[1], s[2], s[3]) for s in sessions.values()]
+        out = [(sensor, None, 0, False, s[0], s[1], s[2], s[3])
+               for sensor, (_, sessions) in open_sessions.items() for s in sessions.values()]
     cols = [f.name for f in CHANGE_SCHEMA.fields]
     frame = pd.DataFrame(out, columns=cols)
     return frame.astype({"change_no": np.int32, "window_start": np.int64, "window_end": np.int64,
@@ -86,7 +88,7 @@ def _replay(pdf: pd.DataFrame, gap_ms: int, grace_ms: int | None, emit_changes:
 
 def replay_sessions(readings: DataFrame, gap_ms: int, grace_ms: int | None = None,
                     emit_changes: bool = True, key: str = "sensor_id", time_ms: str = "t",
-                    bucket_ms: int = HOUR_MS, group_ms: int = DAY_MS) -> DataFrame:
+                    bucket_ms: int = HOUR_MS, groups_per_partition: int = 8) -> DataFrame:
     """Session change events (``emit_changes``) or final on-time sessions.
 
     ``readings`` holds one row per record with ``seq``, ``key``, ``time_ms``,
@@ -97,13 +99,15 @@ def replay_sessions(readings: DataFrame, gap_ms: int, grace_ms: int | None = Non
     final = final.select(*cols).withColumnRenamed(key, "sensor_id").withColumnRenamed(time_ms, "t")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Whole final sessions are in this group, so its replay is exact.
         return _replay(pdf, gap_ms, grace_ms, emit_changes)
 
-    final = final.withColumn("_group", F.floor(F.col("session_start") / F.lit(group_ms)))
     # A fixed partition count keeps adaptive execution from merging the small
     # shuffle into a few partitions, which would run the Python replay serially.
     n = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    final = final.repartition(n, "sensor_id", "_group")
-    out = final.groupBy("sensor_id", "_group").applyInPandas(run, schema=CHANGE_SCHEMA)
+    final = final.withColumn(
+        "_group", F.pmod(F.hash("sensor_id", "session_start"), F.lit(n * groups_per_partition)))
+    final = final.repartition(n, "_group")
+    out = final.groupBy("_group").applyInPandas(run, schema=CHANGE_SCHEMA)
     out = out.withColumn("average_temp", F.col("total_temp") / F.col("count"))
     return out.withColumnRenamed("sensor_id", key)
