@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline import schemas
+from keyline.functions.time import utc_day, utc_hour
 from keyline.operators import routing
 from keyline.session import new_output_dir
 from keyline.sources import distinct_records, read_log, read_table
@@ -36,7 +37,7 @@ def run_ingest(spark: SparkSession, bound: DataFrame, columns: list[str], name:
     out = bound.select(
         *columns, "body", "reason",
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
-        F.date_format(F.col("received_at"), "yyyyMMdd").alias("batch"))
+        utc_day(F.col("received_at")).alias("batch"))
     path = new_output_dir(spark, name)
     write_batches(out, path, ["outcome", "batch"])
     return path
@@ -144,7 +145,7 @@ def atomic_batch_write(spark: SparkSession, data_dir: str) -> DataFrame:
     with exactly one row per record.
     """
     log = read_log(spark, data_dir, "reading_log")
-    hour = F.date_format(F.col("ts"), "yyyyMMddHH").alias("batch_hour")
+    hour = utc_hour(F.col("ts")).alias("batch_hour")
     batches = distinct_records(log).withColumn("batch_hour", hour)
     path = new_output_dir(spark, "reading_batches")
     write_batches(batches, path, ["log_partition", "batch_hour"])
