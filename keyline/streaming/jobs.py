@@ -257,7 +257,8 @@ def _company_version_processor():
             users = batch[user_rows].reset_index(drop=True)
             if len(users):
                 v = current.iloc[1:][user_rows].reset_index(drop=True)
-                hit = (v["seq"].notna() & ~v["is_delete"].fillna(True).astype(bool)).astype(bool)
+                deleted = v["is_delete"].where(v["is_delete"].notna(), True).astype(bool)
+                hit = (v["seq"].notna() & ~deleted).astype(bool)
                 yield pd.DataFrame({
                     "user_seq": users["seq"].astype("int64"),
                     "company_id": pd.Series([key[0]] * len(users), dtype=object),

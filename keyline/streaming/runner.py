@@ -20,6 +20,19 @@ def batch_folder_writer(out_dir: str, partition_by: list[str] | None = None
     return write
 
 
+STATE_PARTITIONS_CONF = "keyline.stream.statePartitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions of keyed state for a new stream.
+
+    Fixed by a stream's first run and kept in its checkpoint; defaults to twice
+    the cluster's parallelism unless ``keyline.stream.statePartitions`` is set.
+    """
+    configured = spark.conf.get(STATE_PARTITIONS_CONF, None)
+    return int(configured) if configured else 2 * spark.sparkContext.defaultParallelism
+
+
 def run_until_caught_up(stream: DataFrame, checkpoint: str, output_mode: str,
                         write_batch: Callable[[DataFrame, int], None],
                         query_name: str | None = None) -> None:
@@ -28,7 +41,15 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, output_mode: str,
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.start()
+    spark = stream.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    # The query copies the session settings when it starts; a resumed query
+    # takes its state partition count from the checkpoint instead.
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
