@@ -7,8 +7,10 @@ compared with their previous ones; changed results are published as upserts
 and lost results as tombstones (both keyed by user).
 
 State lives beside the checkpoint as table snapshots versioned by batch id:
-batch N reads snapshot N-1 and writes snapshot N and its changes, so a
-replayed batch reads the same prior state and overwrites its own outputs.
+batch N reads the latest snapshot before N and, for each table it changes,
+writes snapshot N, plus its changes; a replayed batch reads the same prior
+state and overwrites its own outputs.  A table a batch leaves unchanged is
+not rewritten.
 """
 
 from __future__ import annotations
@@ -29,10 +31,28 @@ COMPANY_STATE = T.StructType([T.StructField("record_key", T.StringType()),
                               T.StructField("seq", T.LongType())] + schemas.COMPANY_PAYLOAD.fields)
 
 
+def _snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the complete snapshots in ``folder`` (a metadata listing)."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
 def _snapshot(spark: SparkSession, root: str, name: str, batch_id: int, schema) -> DataFrame:
-    if batch_id < 0:
+    """The table as of ``batch_id``: its latest snapshot at or before it."""
+    ids = [i for i in _snapshot_ids(spark, f"{root}/{name}") if i <= batch_id]
+    if not ids:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/{name}/batch_id={batch_id}")
+    return spark.read.schema(schema).parquet(f"{root}/{name}/batch_id={max(ids)}")
 
 
 def _fold(prev: DataFrame, changes: DataFrame, schema) -> DataFrame:
@@ -66,10 +86,11 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
         "record_key", "seq", "is_delete", *schemas.USER_FIELDS)
     dc = batch.where(F.col("source") == "company").select(
         "record_key", "seq", "is_delete", *[f.name for f in schemas.COMPANY_PAYLOAD.fields])
-    new_u = _fold(prev_u, du, USER_STATE)
-    new_c = _fold(prev_c, dc, COMPANY_STATE)
-    new_u.write.mode("overwrite").parquet(f"{state_dir}/users/batch_id={batch_id}")
-    new_c.write.mode("overwrite").parquet(f"{state_dir}/companies/batch_id={batch_id}")
+    for name, prev, changes, schema in [("users", prev_u, du, USER_STATE),
+                                        ("companies", prev_c, dc, COMPANY_STATE)]:
+        if not changes.isEmpty():
+            _fold(prev, changes, schema).write.mode("overwrite").parquet(
+                f"{state_dir}/{name}/batch_id={batch_id}")
     new_u = _snapshot(spark, state_dir, "users", batch_id, USER_STATE)
     new_c = _snapshot(spark, state_dir, "companies", batch_id, COMPANY_STATE)
 
