@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 # vertical tab, form feed, carriage return, U+001C..U+001F and the Unicode
 # space separators except the three no-break spaces.  Spark's regex engine is
 # java.util.regex, which names exactly this class.
-_BLANK_RE = r"^\p{javaWhitespace}*$"
+_BLANK_RE = r"\A\p{javaWhitespace}*\z"
 # Characters at or below U+0020, which String.trim() strips from both ends.
-_CONTROL_EDGES_RE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_EDGES_RE = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 # Separators of the name lists: runs of space, tab, LF, VT, FF or CR.
 _NAME_SPLIT_RE = r"[ \t\n\x0B\f\r]+"
 

@@ -88,11 +88,12 @@ def _replay(pdf: pd.DataFrame, gap_ms: int, grace_ms: int | None, emit_changes:
 
 def replay_sessions(readings: DataFrame, gap_ms: int, grace_ms: int | None = None,
                     emit_changes: bool = True, key: str = "sensor_id", time_ms: str = "t",
-                    bucket_ms: int = HOUR_MS, groups_per_partition: int = 8) -> DataFrame:
+                    bucket_ms: int = HOUR_MS, group_rows: int = 100_000) -> DataFrame:
     """Session change events (``emit_changes``) or final on-time sessions.
 
     ``readings`` holds one row per record with ``seq``, ``key``, ``time_ms``,
-    ``temp`` and, when ``grace_ms`` is given, the arrival ``clock``.
+    ``temp`` and, when ``grace_ms`` is given, the arrival ``clock``.  Sessions
+    are replayed in groups of about ``group_rows`` readings at any input size.
     """
     final = session_starts(readings, key, time_ms, gap_ms, bucket_ms, order=None)
     cols = ["seq", key, time_ms, "temp", "session_start"] + (["clock"] if grace_ms is not None else [])
@@ -105,8 +106,9 @@ def replay_sessions(readings: DataFrame, gap_ms: int, grace_ms: int | None = Non
     # A fixed partition count keeps adaptive execution from merging the small
     # shuffle into a few partitions, which would run the Python replay serially.
     n = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(8 * n, readings.count() // group_rows + 1)
     final = final.withColumn(
-        "_group", F.pmod(F.hash("sensor_id", "session_start"), F.lit(n * groups_per_partition)))
+        "_group", F.pmod(F.hash("sensor_id", "session_start"), F.lit(groups)))
     final = final.repartition(n, "_group")
     out = final.groupBy("_group").applyInPandas(run, schema=CHANGE_SCHEMA)
     out = out.withColumn("average_temp", F.col("total_temp") / F.col("count"))

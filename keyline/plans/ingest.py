@@ -11,7 +11,7 @@ from keyline.operators import routing
 from keyline.session import new_output_dir
 from keyline.sources import distinct_records, read_log, read_table
 from keyline.sources.requests import COMPANY_REQUEST, USER_REQUEST, bind_requests
-from keyline.sources.sinks import write_batches, write_table
+from keyline.sources.sinks import write_and_read, write_batches, write_table
 
 USER_LOG_PARTITIONS = 4
 COMPANY_TARGETS = ["company-topic", "company-changelog-topic", "global-company-topic"]
@@ -25,8 +25,12 @@ def bound_company_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return bind_requests(read_table(spark, data_dir, "company_requests"), COMPANY_REQUEST)
 
 
-def run_ingest(spark: SparkSession, bound: DataFrame, columns: list[str], name: str) -> str:
-    """Write accepted and rejected requests in one pass; return the table folder.
+# A day of requests is one batch; so many tasks write it.
+TASKS_PER_DAY = 8
+
+
+def run_ingest(spark: SparkSession, bound: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """Write accepted and rejected requests in one pass; return the written table.
 
     The table is partitioned by ``outcome`` (``accepted`` or ``rejected``) and
     by ``batch``, the UTC day the request was received.  Each batch is
@@ -39,11 +43,11 @@ def run_ingest(spark: SparkSession, bound: DataFrame, columns: list[str], name:
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
         utc_day(F.col("received_at")).alias("batch"))
     path = new_output_dir(spark, name)
-    write_batches(out, path, ["outcome", "batch"])
-    return path
+    write_batches(out, path, ["outcome", "batch"], tasks_per_batch=TASKS_PER_DAY)
+    return spark.read.schema(out.schema).parquet(path)
 
 
-def user_ingest(spark: SparkSession, data_dir: str) -> str:
+def user_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind user requests and write them, accepted ones with their log partition."""
     bound = bound_user_requests(spark, data_dir)
     part = routing.department_partition(F.col("department"), F.col("user_id"), F.lit(False),
@@ -52,27 +56,27 @@ def user_ingest(spark: SparkSession, data_dir: str) -> str:
     return run_ingest(spark, bound, ["request_id", *schemas.USER_FIELDS, "partition"], "user_ingest")
 
 
-def company_ingest(spark: SparkSession, data_dir: str) -> str:
+def company_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind company requests and write them (softwareCompany is not kept)."""
     bound = bound_company_requests(spark, data_dir)
     return run_ingest(spark, bound, ["request_id", *schemas.COMPANY_FIELDS], "company_ingest")
 
 
-def _outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("outcome") == outcome)
+def _outcome(written: DataFrame, outcome: str) -> DataFrame:
+    return written.where(F.col("outcome") == outcome)
 
 
 def accepted_users(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Accepted user requests as typed records with their user log partition."""
     path = path or user_ingest(spark, data_dir)
-    return _outcome(spark, path, "accepted").select(
+    return _outcome(path, "accepted").select(
         "request_id", *schemas.USER_FIELDS, F.col("partition").cast("int").alias("partition"))
 
 
 def accepted_companies(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Accepted company requests as typed records."""
     path = path or company_ingest(spark, data_dir)
-    return _outcome(spark, path, "accepted").select("request_id", *schemas.COMPANY_FIELDS)
+    return _outcome(path, "accepted").select("request_id", *schemas.COMPANY_FIELDS)
 
 
 def ingest_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +86,7 @@ def ingest_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request bodies user ingest cannot accept, unchanged, with a reason."""
-    return _outcome(spark, user_ingest(spark, data_dir), "rejected").select(
+    return _outcome(user_ingest(spark, data_dir), "rejected").select(
         "request_id", "body", "reason")
 
 
@@ -93,7 +97,7 @@ def ingest_company_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request bodies company ingest cannot accept, unchanged, with a reason."""
-    return _outcome(spark, company_ingest(spark, data_dir), "rejected").select(
+    return _outcome(company_ingest(spark, data_dir), "rejected").select(
         "request_id", "body", "reason")
 
 
@@ -131,9 +135,7 @@ def upsert_requests_into_users(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = (rows.withColumn("_n", F.row_number().over(last)).where(F.col("_n") == 1)
                   .where(~F.col("is_delete"))
                   .select(*schemas.USER_FIELDS, "source", "source_id"))
-    path = new_output_dir(spark, "users_with_requests")
-    write_table(merged, path)
-    return spark.read.parquet(path).select(*merged.columns)
+    return write_and_read(spark, merged, new_output_dir(spark, "users_with_requests"))
 
 
 def atomic_batch_write(spark: SparkSession, data_dir: str) -> DataFrame:

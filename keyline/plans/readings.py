@@ -192,7 +192,8 @@ def sliding_avg_on_time(spark: SparkSession, data_dir: str, grace_ms: int = GRAC
     from the ordinary sliding windows; then only readings whose clock is
     already past their own time plus grace can be late for any window, and
     those few are joined to the windows holding them (a band join on time
-    buckets) and subtracted.  Windows left without readings are dropped.
+    buckets) and subtracted.  Windows left without readings are dropped, and so
+    are those that only ignored readings opened.
     """
     from keyline.operators.joins import interval_pairs
     base = windows.sliding_means(readings(spark, data_dir, dedupe=False), "sensor_id", "t",
@@ -216,6 +217,10 @@ def sliding_avg_on_time(spark: SparkSession, data_dir: str, grace_ms: int = GRAC
         (F.col("total_temp") - F.coalesce(F.col("_late_total"), F.lit(0.0))).alias("total_temp"),
         (F.col("count") - F.coalesce(F.col("_late_count"), F.lit(0))).alias("count"),
         "window_start", "window_end").where(F.col("count") > 0)
+    starts_of = F.array(F.greatest(F.col("t") - F.lit(SLIDE_MS), F.lit(0)), F.col("t") + 1)
+    opened = (r.select("sensor_id", "clock", F.explode(starts_of).alias("window_start"))
+               .where(F.col("window_start") + F.lit(SLIDE_MS + grace_ms) >= F.col("clock")))
+    out = out.join(opened, ["sensor_id", "window_start"], "left_semi")
     return out.select("sensor_id", "total_temp", "count",
                       (F.col("total_temp") / F.col("count")).alias("average_temp"),
                       "window_start", "window_end")
@@ -224,7 +229,8 @@ def sliding_avg_on_time(spark: SparkSession, data_dir: str, grace_ms: int = GRAC
 _SLIDING_PAIRS = f"""
 WITH r AS {_CLOCKED},
 a AS (SELECT DISTINCT sensor_id, greatest(t - 300000, 0) AS ws FROM r
-      UNION SELECT DISTINCT sensor_id, t + 1 FROM r)"""
+      WHERE greatest(t - 300000, 0) + 330000 >= clock
+      UNION SELECT DISTINCT sensor_id, t + 1 FROM r WHERE t + 1 + 330000 >= clock)"""
 
 SLIDING_AVG_ON_TIME_SQL = _SLIDING_PAIRS + """
 SELECT a.sensor_id, CAST(sum(r.temp) AS DOUBLE) AS total_temp, count(*) AS count,

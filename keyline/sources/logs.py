@@ -38,9 +38,10 @@ def read_log_stream(spark: SparkSession, source: str, name: str | None = None,
     """Read a log as a stream.
 
     By default ``source`` is a folder of Parquet files that grows as the log
-    grows; when ``name`` is given, only files called ``<name>.parquet`` or
-    ``<name>-*.parquet`` in that folder are read, so a data folder holding
-    several tables can serve as the source of one of them.  Another streaming
+    grows; when ``name`` is given, only what is called ``<name>.parquet`` or
+    ``<name>-*.parquet`` in that folder is read, be it a file or a folder of
+    part files that Spark wrote, so a data folder holding several tables can
+    serve as the source of one of them.  Another streaming
     source (for example ``kafka``, where its connector is installed) is used
     by passing ``fmt`` and its ``options``; its rows must then be decoded into
     the log's columns by the caller.
@@ -51,8 +52,7 @@ def read_log_stream(spark: SparkSession, source: str, name: str | None = None,
     schema = schemas.TABLE_SCHEMAS[name] if name else None
     if schema is not None:
         reader = reader.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+        source = f"{source.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.options(**(options or {})).load(source)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from keyline import schemas
 
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT_TEXT = r"\A[+-]?[0-9]+\z"
+_NUMBER_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 @dataclass(frozen=True)

@@ -23,12 +23,14 @@ from keyline import schemas
 from keyline.functions import full_name, tagged_line
 from keyline.operators.changelog import latest_per_key
 from keyline.sources.logs import read_log_stream
-from keyline.streaming.runner import run_until_caught_up
+from keyline.streaming.runner import declare_output, run_until_caught_up
 
 USER_STATE = T.StructType([T.StructField("record_key", T.StringType()),
-                           T.StructField("seq", T.LongType())] + schemas.USER_PAYLOAD.fields)
+                           T.StructField("seq", T.LongType()),
+                           T.StructField("is_delete", T.BooleanType())] + schemas.USER_PAYLOAD.fields)
 COMPANY_STATE = T.StructType([T.StructField("record_key", T.StringType()),
-                              T.StructField("seq", T.LongType())] + schemas.COMPANY_PAYLOAD.fields)
+                              T.StructField("seq", T.LongType()),
+                              T.StructField("is_delete", T.BooleanType())] + schemas.COMPANY_PAYLOAD.fields)
 
 
 def _snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
@@ -56,16 +58,19 @@ def _snapshot(spark: SparkSession, root: str, name: str, batch_id: int, schema)
 
 
 def _fold(prev: DataFrame, changes: DataFrame, schema) -> DataFrame:
-    """Apply the batch's latest record per key to a table snapshot."""
-    cols = [f.name for f in schema.fields]
-    latest = latest_per_key(changes, key="record_key", order="seq")
-    kept = prev.join(latest.select("record_key"), "record_key", "left_anti")
-    return kept.unionByName(latest.where(~F.col("is_delete")).select(*cols))
+    """The latest record per key of a snapshot and a batch.
+
+    Tombstones stay in the table with their ``seq``, so a record that is
+    delivered again later neither revives a deleted key nor undoes a change.
+    """
+    both = prev.unionByName(changes.select(*schema.names))
+    return latest_per_key(both, key="record_key", order="seq").select(*schema.names)
 
 
 def join_result(users: DataFrame, companies: DataFrame) -> DataFrame:
     """The join's rows for the given users: one per user with a current company."""
-    c = companies.select(F.col("record_key").alias("_ck"), F.col("name").alias("_cn"),
+    users = users.where(~F.col("is_delete"))
+    c = companies.where(~F.col("is_delete")).select(F.col("record_key").alias("_ck"), F.col("name").alias("_cn"),
                          F.col("industry").alias("_ci"), F.col("country").alias("_cc"))
     j = users.join(c, users["company_id"] == F.col("_ck"), "inner")
     name = full_name(F.col("first_name"), F.col("last_name"))
@@ -101,7 +106,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
                 .distinct())
     old = join_result(prev_u.join(affected, "record_key", "left_semi"), prev_c)
     new = join_result(new_u.join(affected, "record_key", "left_semi"), new_c)
-    upserts = new.join(old, new.columns, "left_anti").withColumn("is_delete", F.lit(False))
+    upserts = new.subtract(old).withColumn("is_delete", F.lit(False))  # nulls equal nulls here
     gone = (old.select("user_key").join(new.select("user_key"), "user_key", "left_anti")
                .select("user_key", *[F.lit(None).cast(new.schema[c].dataType).alias(c)
                                      for c in new.columns if c != "user_key"])
@@ -126,9 +131,15 @@ def run_fk_join(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
             both = both.withColumn(f.name, F.when(F.col("source") == "company", F.col(f"c_{f.name}"))
                                    .otherwise(F.col(f.name))).drop(f"c_{f.name}")
     state_dir = f"{checkpoint}/tables"
+    nothing = join_result(spark.createDataFrame([], USER_STATE), spark.createDataFrame([], COMPANY_STATE))
+    declare_output(out_dir, nothing.withColumn("is_delete", F.lit(False)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, batch, batch_id, state_dir, out_dir)
+        batch.persist()
+        try:
+            apply_batch(spark, batch, batch_id, state_dir, out_dir)
+        finally:
+            batch.unpersist()
 
     run_until_caught_up(both, checkpoint, "append", write)
 

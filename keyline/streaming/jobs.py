@@ -18,17 +18,17 @@ from keyline.operators import aggregates, routing
 from keyline.operators.changelog import fold_changes, latest_per_key
 from keyline.operators.validation import company_rules, consumer_outcomes, user_rules
 from keyline.sources.logs import read_log_stream
-from keyline.streaming.runner import (batch_folder_writer, read_batches, run_until_caught_up,
-                                      use_rocksdb_state)
-
-# Copies of a record are redeliveries of a recent batch; seqs are remembered
-# for the log's retention so that state stays bounded.
-DEDUPE_HORIZON = "7 days"
+from keyline.streaming.runner import publish, read_batches, use_rocksdb_state
 
 
 def distinct_stream(stream: DataFrame) -> DataFrame:
-    """One row per seq across micro-batches, forgetting seqs past retention."""
-    return stream.withWatermark("ts", DEDUPE_HORIZON).dropDuplicatesWithinWatermark(["seq"])
+    """One row per seq across all micro-batches, however late a record or its copy arrives.
+
+    Every seq is remembered, on the executors' disks rather than in memory: one
+    number for each record of the log, spread over the state partitions.
+    """
+    use_rocksdb_state(stream.sparkSession)
+    return stream.dropDuplicates(["seq"])
 
 
 # --- current user table -----------------------------------------------------
@@ -51,7 +51,7 @@ def run_current_users(spark: SparkSession, source: str, out_dir: str, checkpoint
         F.when(F.col("is_delete"), F.col("record_key")).otherwise(F.col("user_id")).alias("user_id"),
         *[F.when(~F.col("is_delete"), F.col(c)).alias(c) for c in schemas.USER_FIELDS[1:]],
         "seq", "ts", "is_delete")
-    run_until_caught_up(changes, checkpoint, "update", batch_folder_writer(out_dir))
+    publish(changes, out_dir, checkpoint, "update")
 
 
 def published_user_changes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def _run_consumer(spark, source, out_dir, checkpoint, name, rules, topic, payloa
     if skip is not None:
         log = log.where(skip)
     out = consumer_outcomes(log, rules, topic, payload, as_of_ms)
-    run_until_caught_up(out, checkpoint, "append", batch_folder_writer(out_dir, ["outcome"]))
+    publish(out, out_dir, checkpoint, "append", ["outcome"])
 
 
 def run_user_consumer(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -106,7 +106,7 @@ def run_company_stats(spark: SparkSession, source: str, out_dir: str, checkpoint
     log = distinct_stream(read_log_stream(spark, source, "user_log", max_files_per_trigger))
     users = log.where(~F.col("is_delete") & F.col("company_id").isNotNull())
     stats = aggregates.company_stats(users)
-    run_until_caught_up(stats, checkpoint, "update", batch_folder_writer(out_dir))
+    publish(stats, out_dir, checkpoint, "update")
 
 
 def latest_stats(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -124,8 +124,7 @@ def run_routing(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
     log = distinct_stream(read_log_stream(spark, source, "user_log", max_files_per_trigger))
     routed = routing.route_by_country(routing.filter_employed(log))
     cols = ["seq", "route", "user_id", "first_name", "last_name", "status", "country", "department"]
-    run_until_caught_up(routed.select(*cols), checkpoint, "append",
-                        batch_folder_writer(out_dir, ["route"]))
+    publish(routed.select(*cols), out_dir, checkpoint, "append", ["route"])
 
 
 # --- windows -------------------------------------------------------------------
@@ -150,7 +149,7 @@ def run_tumbling(spark: SparkSession, source: str, out_dir: str, checkpoint: str
                      (F.col("total_temp") / F.col("count")).alias("average_temp"),
                      epoch_ms(F.col("window.start")).alias("window_start"),
                      epoch_ms(F.col("window.end")).alias("window_end"))
-    run_until_caught_up(out, checkpoint, "update", batch_folder_writer(out_dir))
+    publish(out, out_dir, checkpoint, "update")
 
 
 def final_windows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -177,7 +176,7 @@ def run_sessions(spark: SparkSession, source: str, out_dir: str, checkpoint: str
                      (F.col("total_temp") / F.col("count")).alias("average_temp"),
                      epoch_ms(F.col("session_window.start")).alias("window_start"),
                      epoch_ms(F.col("last_ts")).alias("window_end"))
-    run_until_caught_up(out, checkpoint, "append", batch_folder_writer(out_dir))
+    publish(out, out_dir, checkpoint, "append")
 
 
 # --- interval join -----------------------------------------------------------------
@@ -207,7 +206,7 @@ def run_interval_join(spark: SparkSession, source: str, out_dir: str, checkpoint
         F.col("l_record_key").alias("user_id"), F.col("l_seq").alias("left_seq"),
         F.col("r_seq").alias("right_seq"), F.col("l_department").alias("dept"),
         F.col("r_status").alias("activity_status"))
-    run_until_caught_up(pairs, checkpoint, "append", batch_folder_writer(out_dir))
+    publish(pairs, out_dir, checkpoint, "append")
 
 
 # --- arrival-order company enrichment -------------------------------------------------
@@ -299,4 +298,4 @@ def run_company_enrichment(spark: SparkSession, source: str, out_dir: str, check
     enriched = users.unionByName(companies).groupBy("k").transformWithStateInPandas(
         statefulProcessor=_company_version_processor(), outputStructType=_ENRICHED,
         outputMode="Append", timeMode="None")
-    run_until_caught_up(enriched, checkpoint, "append", batch_folder_writer(out_dir))
+    publish(enriched, out_dir, checkpoint, "append")

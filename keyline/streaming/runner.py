@@ -60,6 +60,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
+def declare_output(out_dir: str, columns: DataFrame) -> None:
+    """Keep the columns of an output beside its batches, as an empty table that readers skip."""
+    spark = columns.sparkSession
+    spark.createDataFrame([], columns.schema).write.mode("overwrite").parquet(f"{out_dir}/_columns")
+
+
+def publish(stream: DataFrame, out_dir: str, checkpoint: str, output_mode: str,
+            partition_by: list[str] | None = None) -> None:
+    """Process everything available now and write each micro-batch to a folder of ``out_dir``."""
+    declare_output(out_dir, stream)
+    run_until_caught_up(stream, checkpoint, output_mode, batch_folder_writer(out_dir, partition_by))
+
+
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All written micro-batches, with their ``batch_id``."""
-    return spark.read.parquet(out_dir)
+    """All written micro-batches, with their ``batch_id``; no rows if none was written yet."""
+    columns = spark.read.parquet(f"{out_dir}/_columns").schema
+    if "batch_id" not in columns.names:
+        columns = columns.add("batch_id", "long")
+    return spark.read.schema(columns).parquet(out_dir)
