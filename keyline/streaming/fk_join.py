@@ -23,7 +23,7 @@ from keyline import schemas
 from keyline.functions import full_name, tagged_line
 from keyline.operators.changelog import latest_per_key
 from keyline.sources.logs import read_log_stream
-from keyline.streaming.runner import declare_output, run_until_caught_up
+from keyline.streaming.runner import batch_ids, declare_output, run_until_caught_up
 
 USER_STATE = T.StructType([T.StructField("record_key", T.StringType()),
                            T.StructField("seq", T.LongType()),
@@ -33,25 +33,9 @@ COMPANY_STATE = T.StructType([T.StructField("record_key", T.StringType()),
                               T.StructField("is_delete", T.BooleanType())] + schemas.COMPANY_PAYLOAD.fields)
 
 
-def _snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the complete snapshots in ``folder`` (a metadata listing)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return ids
-
-
 def _snapshot(spark: SparkSession, root: str, name: str, batch_id: int, schema) -> DataFrame:
     """The table as of ``batch_id``: its latest snapshot at or before it."""
-    ids = [i for i in _snapshot_ids(spark, f"{root}/{name}") if i <= batch_id]
+    ids = [i for i in batch_ids(spark, f"{root}/{name}") if i <= batch_id]
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/{name}/batch_id={max(ids)}")

@@ -7,18 +7,18 @@ Each result function turns the written batches into the job's final table.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyline import schemas
 from keyline.functions import epoch_ms
 from keyline.operators import aggregates, routing
 from keyline.operators.changelog import fold_changes, latest_per_key
+from keyline.operators.joins import asof_join
 from keyline.operators.validation import company_rules, consumer_outcomes, user_rules
 from keyline.sources.logs import read_log_stream
-from keyline.streaming.runner import publish, read_batches, use_rocksdb_state
+from keyline.sources.sinks import write_table
+from keyline.streaming.runner import batch_ids, declare_output, publish, read_batches, use_rocksdb_state
 
 
 def distinct_stream(stream: DataFrame) -> DataFrame:
@@ -211,91 +211,41 @@ def run_interval_join(spark: SparkSession, source: str, out_dir: str, checkpoint
 
 # --- arrival-order company enrichment -------------------------------------------------
 
-_VERSION = T.StructType([T.StructField("seq", T.LongType()), T.StructField("is_delete", T.BooleanType()),
-                         T.StructField("name", T.StringType()), T.StructField("industry", T.StringType()),
-                         T.StructField("country", T.StringType())])
-_ENRICHED = T.StructType([
-    T.StructField("user_seq", T.LongType()), T.StructField("company_id", T.StringType()),
-    T.StructField("user_id", T.StringType()), T.StructField("first_name", T.StringType()),
-    T.StructField("last_name", T.StringType()), T.StructField("hit", T.BooleanType()),
-    T.StructField("c_name", T.StringType()), T.StructField("c_industry", T.StringType()),
-    T.StructField("c_country", T.StringType())])
-
-
-def _company_version_processor():
-    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
-
-    class CompanyVersion(StatefulProcessor):
-        """Holds a company's current version; enriches user records in seq order."""
-
-        def init(self, handle) -> None:
-            self.current = handle.getValueState("current", _VERSION)
-
-        def handleInputRows(self, key, rows, timerValues):
-            batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-            batch = batch.reset_index(drop=True)
-            cols = ["seq", "is_delete", "name", "industry", "country"]
-            versions = batch[cols].copy()
-            if self.current.exists():
-                seed = pd.DataFrame([dict(zip(cols, self.current.get()))])
-            else:
-                seed = pd.DataFrame([dict.fromkeys(cols)])
-            versions = pd.concat([seed, versions], ignore_index=True)
-            is_company = pd.concat([pd.Series([True]), batch["kind"] == 0], ignore_index=True)
-            # Each row takes the whole latest company version before it: the
-            # row position of that version is carried forward, never single
-            # fields, so a null field of a newer version stays null.
-            pos = pd.Series(range(len(versions)), dtype="float64").where(is_company).ffill()
-            current = versions.iloc[pos.astype(int).to_numpy()].reset_index(drop=True)
-            current.index = versions.index
-            last = versions.iloc[int(pos.iloc[-1])]
-            if last["seq"] is not None and not pd.isna(last["seq"]):
-                self.current.update((int(last["seq"]), bool(last["is_delete"]), last["name"],
-                                     last["industry"], last["country"]))
-            user_rows = (batch["kind"] == 1).to_numpy()
-            users = batch[user_rows].reset_index(drop=True)
-            if len(users):
-                v = current.iloc[1:][user_rows].reset_index(drop=True)
-                deleted = v["is_delete"].where(v["is_delete"].notna(), True).astype(bool)
-                hit = (v["seq"].notna() & ~deleted).astype(bool)
-                yield pd.DataFrame({
-                    "user_seq": users["seq"].astype("int64"),
-                    "company_id": pd.Series([key[0]] * len(users), dtype=object),
-                    "user_id": users["user_id"].astype(object),
-                    "first_name": users["first_name"].astype(object),
-                    "last_name": users["last_name"].astype(object),
-                    "hit": hit,
-                    "c_name": v["name"].where(hit, None).astype(object),
-                    "c_industry": v["industry"].where(hit, None).astype(object),
-                    "c_country": v["country"].where(hit, None).astype(object)})
-
-        def close(self) -> None:
-            pass
-
-    return CompanyVersion()
-
-
 def run_company_enrichment(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> None:
+                           max_files_per_trigger: int | None = None, hold_back: bool = False) -> None:
     """Enrich user records with their company's version as of arrival.
 
-    User and company records are grouped by company id; each group's state is
-    the company's current version, and records of a micro-batch are applied
-    in seq order, so a company record changes only users arriving after it.
+    Both logs land in one table, in whatever order their files come; when the
+    run has caught up, its new user records are joined to the latest company
+    record with a lower ``seq``.  If the company log can lag behind the user log
+    between runs, ``hold_back`` keeps user records newer than the last
+    company record for the next run.
     """
-    use_rocksdb_state(spark)
+    landed, held = f"{checkpoint}-landed", f"{checkpoint}-held"
     users = distinct_stream(read_log_stream(spark, source, "user_log", max_files_per_trigger))
     users = users.where(~F.col("is_delete") & F.col("company_id").isNotNull()).select(
-        F.col("company_id").alias("k"), "seq", F.lit(1).alias("kind"), "user_id", "first_name",
-        "last_name", F.lit(None).cast("boolean").alias("is_delete"),
-        F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("industry"),
-        F.lit(None).cast("string").alias("country"))
-    companies = distinct_stream(read_log_stream(spark, source, "company_log", max_files_per_trigger))
-    companies = companies.select(
-        F.col("record_key").alias("k"), "seq", F.lit(0).alias("kind"),
-        F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("string").alias("first_name"),
-        F.lit(None).cast("string").alias("last_name"), "is_delete", "name", "industry", "country")
-    enriched = users.unionByName(companies).groupBy("k").transformWithStateInPandas(
-        statefulProcessor=_company_version_processor(), outputStructType=_ENRICHED,
-        outputMode="Append", timeMode="None")
-    publish(enriched, out_dir, checkpoint, "append")
+        "seq", "company_id", "user_id", "first_name", "last_name")
+    companies = read_log_stream(spark, source, "company_log", max_files_per_trigger).select(
+        "seq", F.struct("record_key", "is_delete", "name", "industry", "country").alias("version"))
+    publish(users.unionByName(companies, allowMissingColumns=True), landed, checkpoint, "append")
+
+    done = max(batch_ids(spark, out_dir), default=-1)
+    last = max(batch_ids(spark, landed), default=-1)
+    arrived = read_batches(spark, landed)
+    versions = arrived.where("version is not null").select("seq", "version.*")
+    waiting = arrived.where(F.col("version").isNull() & (F.col("batch_id") > done)).drop("version", "batch_id")
+    if done >= 0:
+        waiting = waiting.unionByName(
+            spark.read.schema(waiting.schema).parquet(f"{held}/batch_id={done}"))
+    delivered = versions.agg(F.max("seq")).first()[0] if hold_back else None
+    ready = waiting.where(F.col("seq") < F.lit(delivered or 0)) if hold_back else waiting
+    out = asof_join(ready, versions, "company_id", "record_key", "seq", "seq", "seq",
+                    ["is_delete", "name", "industry", "country"], how="left", left_id="seq")
+    hit = F.col("match").isNotNull() & ~F.col("match.is_delete")
+    out = out.select(F.col("seq").alias("user_seq"), "company_id", "user_id", "first_name", "last_name",
+                     hit.alias("hit"), *[F.when(hit, F.col(f"match.{c}")).alias(f"c_{c}")
+                                         for c in ("name", "industry", "country")])
+    declare_output(out_dir, out)
+    if last > done:
+        write_table(waiting.join(ready.select("seq"), "seq", "left_anti"), f"{held}/batch_id={last}")
+        write_table(out, f"{out_dir}/batch_id={last}")

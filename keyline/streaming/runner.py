@@ -60,6 +60,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the complete batches in ``folder`` (a metadata listing)."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
 def declare_output(out_dir: str, columns: DataFrame) -> None:
     """Keep the columns of an output beside its batches, as an empty table that readers skip."""
     spark = columns.sparkSession
