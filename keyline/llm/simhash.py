@@ -89,9 +89,9 @@ def links(distinct: DataFrame, max_bits: int, max_bucket: int = MAX_BUCKET) -> D
     left, found = distinct.select("fp", *pivots), []
     for blocks in range(max_bits + 2, BITS // 4 + 1, 2):
         masks = _block_masks(blocks)
-        tables = [reduce(or_, chosen) for chosen in combinations(masks, blocks - max_bits)]
-        keys = F.array(*(F.struct(F.lit(t).alias("tab"), F.col("fp").bitwiseAND(_signed(m)).alias("bits"))
-                         for t, m in enumerate(tables)))
+        # Each choice of blocks that must agree is a table of buckets, named by its mask.
+        chosen = F.array(*(_signed(reduce(or_, c)) for c in combinations(masks, blocks - max_bits)))
+        keys = F.transform(chosen, lambda m: F.struct(m.alias("tab"), F.col("fp").bitwiseAND(m).alias("bits")))
         keyed = left.withColumn("key", F.explode(keys)).select("key.*", "fp", *(f"d{k}" for k in range(len(PIVOTS))))
         last = blocks + 2 > BITS // 4
         sizes = keyed.groupBy("tab", "bits").count().where("count > 1")
