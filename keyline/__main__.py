@@ -9,11 +9,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from keyline.plans import (consumers, directory, ingest, joins, readings, routing, stats, streams,
+from keyline.plans import (arrivals, consumers, directory, ingest, joins, readings, routing, stats, streams,
                            tables)
 from keyline.session import build_session
 
-MODULES = [tables, consumers, routing, stats, readings, joins, ingest, directory, streams]
+MODULES = [tables, consumers, routing, stats, readings, joins, ingest, directory, streams, arrivals]
 
 
 def jobs() -> dict:

@@ -47,7 +47,7 @@ def run_ingest(spark: SparkSession, bound: DataFrame, columns: list[str], name:
     return spark.read.schema(out.schema).parquet(path)
 
 
-def user_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def _user_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind user requests and write them, accepted ones with their log partition."""
     bound = bound_user_requests(spark, data_dir)
     part = routing.department_partition(F.col("department"), F.col("user_id"), F.lit(False),
@@ -56,7 +56,7 @@ def user_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ingest(spark, bound, ["request_id", *schemas.USER_FIELDS, "partition"], "user_ingest")
 
 
-def company_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def _company_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind company requests and write them (softwareCompany is not kept)."""
     bound = bound_company_requests(spark, data_dir)
     return run_ingest(spark, bound, ["request_id", *schemas.COMPANY_FIELDS], "company_ingest")
@@ -66,17 +66,17 @@ def _outcome(written: DataFrame, outcome: str) -> DataFrame:
     return written.where(F.col("outcome") == outcome)
 
 
-def accepted_users(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def accepted_users(spark: SparkSession, data_dir: str, written: DataFrame | None = None) -> DataFrame:
     """Accepted user requests as typed records with their user log partition."""
-    path = path or user_ingest(spark, data_dir)
-    return _outcome(path, "accepted").select(
+    written = written or _user_ingest(spark, data_dir)
+    return _outcome(written, "accepted").select(
         "request_id", *schemas.USER_FIELDS, F.col("partition").cast("int").alias("partition"))
 
 
-def accepted_companies(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def accepted_companies(spark: SparkSession, data_dir: str, written: DataFrame | None = None) -> DataFrame:
     """Accepted company requests as typed records."""
-    path = path or company_ingest(spark, data_dir)
-    return _outcome(path, "accepted").select("request_id", *schemas.COMPANY_FIELDS)
+    written = written or _company_ingest(spark, data_dir)
+    return _outcome(written, "accepted").select("request_id", *schemas.COMPANY_FIELDS)
 
 
 def ingest_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def ingest_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request bodies user ingest cannot accept, unchanged, with a reason."""
-    return _outcome(user_ingest(spark, data_dir), "rejected").select(
+    return _outcome(_user_ingest(spark, data_dir), "rejected").select(
         "request_id", "body", "reason")
 
 
@@ -97,7 +97,7 @@ def ingest_company_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request bodies company ingest cannot accept, unchanged, with a reason."""
-    return _outcome(company_ingest(spark, data_dir), "rejected").select(
+    return _outcome(_company_ingest(spark, data_dir), "rejected").select(
         "request_id", "body", "reason")
 
 
