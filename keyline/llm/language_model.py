@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from keyline.llm.shards import BLOCK_BYTES, MULTIPLIER, SHARD_KEYS, settle_in_shards, text_bytes
+from keyline.llm.shards import MULTIPLIER, SHARD_KEYS, settle_in_shards, text_bytes
 from keyline.llm.text import lower_words
 
 END = b"\n"  # ends each text and, as a state, begins it; no word holds a line feed
+BLOCK_BYTES = 4_000_000  # the automaton of a block takes many times the memory of its texts
 ADDED = 0.1
 LEAST_BACKOFF = 0.5
 SOFTENING = 1.0
