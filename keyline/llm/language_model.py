@@ -12,6 +12,9 @@ documents gets the part of the automaton that its own words can reach.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +30,7 @@ ADDED = 0.1
 LEAST_BACKOFF = 0.5
 SOFTENING = 1.0
 ROOT = -1
+HELD_WORDS = 1_000_000
 
 
 def backoff_share(count: np.ndarray) -> np.ndarray:
@@ -76,6 +80,31 @@ def traverse(text: list[int], arcs: dict[int, float], failure: list[float], root
     return total
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes and counts of the tokens of all texts, sent on whenever many distinct ones are held."""
+    seen: Counter[bytes] = Counter()
+
+    def sent() -> pa.RecordBatch:
+        hashes = np.fromiter(map(xxh64_intdigest, seen), np.uint64, len(seen)).view(np.int64)
+        return pa.RecordBatch.from_pydict({"word": hashes, "n": pa.array(seen.values(), pa.int64())})
+
+    for batch in batches:
+        for text in batch["text"]:
+            seen.update(lower_words(text.as_py()))
+            seen[END] += 1
+            if len(seen) > HELD_WORDS:
+                yield sent()
+                seen.clear()
+    yield sent()
+
+
+def training_totals(texts: DataFrame) -> tuple[int, int]:
+    """How many tokens the column ``text`` holds, ends included, and how many distinct ones."""
+    words = texts.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    total, distinct = words.agg(F.sum("n"), F.count("*")).first()
+    return total or 0, distinct
+
+
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scores of all texts under a model of those for which ``training`` holds.
 
@@ -89,6 +118,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                        F.coalesce(training, F.lit(False)).alias("trained"))
     size = text_bytes(docs)
     blocks, shards = size // BLOCK_BYTES + 1, size // 8 // SHARD_KEYS + 1
+    tokens, distinct = training_totals(docs.where("trained"))
 
     def block_of(table: pa.Table) -> Block:
         return Block(table["text"], table["trained"].to_numpy())
@@ -98,16 +128,13 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         return [block.keys, block.counts]
 
     def settle(keys: list, notes: list) -> list:
-        every, group = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(group, np.concatenate([n[0] for n in notes]), len(every)).astype(np.int64)
-        of_words = counts[(every & np.uint64(1)) == 1]
-        totals = np.array([of_words.sum(), np.count_nonzero(of_words)], np.int64)
-        return [[x, totals] for x in np.split(counts[group], np.cumsum([len(k) for k in keys])[:-1])]
+        _, group = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(group, np.concatenate([n[0] for n in notes])).astype(np.int64)
+        return [[x] for x in np.split(counts[group], np.cumsum([len(k) for k in keys])[:-1])]
 
     def finish(table: pa.Table, answers: list) -> dict:
         block = block_of(table)
         count, pair_count = block.in_own_order(answers[0])
-        tokens, distinct = answers[1].reshape(-1, 2).sum(axis=0)
         base = (count + ADDED) / (tokens + ADDED * (distinct + 1))
         share = backoff_share(count)
         seen = np.flatnonzero(pair_count)
@@ -119,11 +146,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         n = len(block.texts)
         return {"doc_id": table["doc_id"], "trained": table["trained"],
                 "n_tokens": [len(x) for x in block.texts], "n_known": [int(known[x].sum()) for x in block.texts],
-                "train_tokens": [int(tokens)] * n, "base_score": [float(root[x].sum()) for x in block.texts],
+                "train_tokens": [tokens] * n, "base_score": [float(root[x].sum()) for x in block.texts],
                 "score": [traverse(x.tolist(), *as_lists) for x in block.texts]}
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return settle_in_shards(
         docs, F.pmod(F.xxhash64("doc_id"), F.lit(blocks)), shards, ask, settle, finish, [np.uint32],
-        [np.int64, np.int64], f"doc_id {id_type}, trained boolean, n_tokens long, n_known long, train_tokens long, "
+        [np.int64], f"doc_id {id_type}, trained boolean, n_tokens long, n_known long, train_tokens long, "
                               "base_score double, score double")

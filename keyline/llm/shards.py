@@ -4,8 +4,10 @@ Documents are grouped into blocks of a bounded amount of text.  Each block
 reduces what it holds to sorted distinct 64-bit keys and sends every range of
 keys to the shard that owns it, as packed arrays.  A shard sees a key once for
 each block at most, however often the key occurs, so frequent keys make no large
-groups.  Its answers go back to the blocks that asked, where they lie in the
-order of the block's own keys, and the texts are read again with them.
+groups.  A block writes to no shard for which it has no key, so there are never
+more messages than keys.  The answers go back to the blocks that asked, where
+they lie in the order of the block's own keys, and the texts are read again with
+them.
 """
 
 from __future__ import annotations
@@ -56,9 +58,8 @@ def settle_in_shards(docs: DataFrame, block: Column, shards: int, ask: Callable,
     ``ask(table)`` gives the block's ascending distinct keys and arrays along
     them.  ``settle(keys, notes)`` gets, of all blocks in ascending order, the
     keys and notes that fall into one shard, and gives for each its answer
-    arrays.  ``finish(table, answers)`` gets the answer arrays of all shards, one
-    after the other, and gives a dictionary of columns for ``schema``.  The
-    first answer arrays so lie along the block's keys.
+    arrays along its keys.  ``finish(table, answers)`` gets these arrays along all
+    of the block's keys and gives a dictionary of columns for ``schema``.
     """
     blocked = docs.withColumn("block", block.cast("long"))
     starts = [np.uint64(k * 2**64 // shards) for k in range(1, shards)]
@@ -66,10 +67,11 @@ def settle_in_shards(docs: DataFrame, block: Column, shards: int, ask: Callable,
     def send(table: pa.Table) -> pa.Table:
         keys, *notes = ask(table)
         cuts = [0, *np.searchsorted(keys, starts), len(keys)] if shards > 1 else [0, len(keys)]
-        parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+        asked = [k for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        parts = [slice(cuts[k], cuts[k + 1]) for k in asked]
         return pa.table({
-            "block": pa.array([table["block"][0].as_py()] * shards, pa.int64()),
-            "shard": pa.array(range(shards), pa.int32()),
+            "block": pa.array([table["block"][0].as_py()] * len(asked), pa.int64()),
+            "shard": pa.array(asked, pa.int32()),
             "keys": pa.array([pack_keys(keys[p]) for p in parts], pa.binary()),
             "notes": pa.array([[pack(x[p]) for x in notes] for p in parts], pa.list_(pa.binary()))})
 
@@ -83,9 +85,9 @@ def settle_in_shards(docs: DataFrame, block: Column, shards: int, ask: Callable,
 
     def end(table: pa.Table, answers: pa.Table) -> pa.Table:
         rows = answers.sort_by("shard")["answers"].to_pylist()
-        joined = [np.concatenate([unpack(row[k], t) for row in rows]) for k, t in enumerate(answer_types)]
-        columns = finish(table, joined)
-        return pa.table(columns)
+        joined = [np.concatenate([np.zeros(0, t), *(unpack(row[k], t) for row in rows)])
+                  for k, t in enumerate(answer_types)]
+        return pa.table(finish(table, joined))
 
     asked = blocked.groupBy("block").applyInArrow(send, "block long, shard int, keys binary, notes array<binary>")
     answered = asked.groupBy("shard").applyInArrow(answer, "block long, shard int, answers array<binary>")
