@@ -12,8 +12,10 @@ the resulting labels decides which candidates count too.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -89,11 +91,10 @@ def loose_spans(text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str
     for kind, pattern in LOOSE:
         if kind == "email" and "at)" not in text and "at]" not in text:
             continue
-        spans = [m.span() for m in pattern.finditer(text)]
         starts = [start for start, _ in taken]
-        for start, end in spans:
-            k = int(np.searchsorted(starts, end))
-            if k == 0 or max(e for _, e in taken[max(0, k - 3) : k]) <= start:
+        reach = [0, *accumulate((end for _, end in taken), max)]  # how far the first k spans go
+        for start, end in (m.span() for m in pattern.finditer(text)):
+            if reach[bisect_left(starts, end)] <= start:
                 found.append((kind, start, end))
         taken = sorted({*taken, *((s, e) for _, s, e in found)})
     return found
