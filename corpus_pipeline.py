@@ -20,15 +20,14 @@ MIN_LANGUAGE_SCORE = 0.1
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter and texts that resemble no language of the labelled documents."""
     profiles = language.learn_profiles(docs)
-    found = language.identify(F.col("text"), profiles)
-    return (docs.withColumn("found_language", found)
-            .where((F.col("found_language.lang") != language.UNDETERMINED)
-                   & (F.col("found_language.score") >= MIN_LANGUAGE_SCORE)).select(docs.columns))
+    found = docs.select(F.struct(*docs.columns).alias("doc"), language.identify(F.col("text"), profiles).alias("found"))
+    return found.where((F.col("found.lang") != language.UNDETERMINED)
+                       & (F.col("found.score") >= MIN_LANGUAGE_SCORE)).select("doc.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that five or more documents share from all but one; every document stays."""
-    kept = lines.drop_shared_lines(docs).select("doc_id", "text", "rest.*").drop("none")
+    kept = lines.drop_shared_lines(docs).select("doc_id", "text", "rest.*")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
