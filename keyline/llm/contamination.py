@@ -104,4 +104,4 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     """``docs`` without the documents that are ``contaminated``; rows without an id stay."""
     bad = (find_passages(docs, items, id_col, text_col).where(contaminated())
            .select(F.col("doc_id").alias("bad_id")).distinct())
-    return docs.join(bad, docs[id_col] == F.col("bad_id"), "left_anti")
+    return docs.join(bad, docs[id_col] == bad["bad_id"], "left_anti")

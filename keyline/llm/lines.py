@@ -104,7 +104,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     others = [c for c in docs.columns if c not in (id_col, text_col)]
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                       F.struct(F.lit(None).cast("int").alias("none"), *others).alias("rest"))
+                       F.struct(*(others or [F.lit(None).cast("int").alias("none")])).alias("rest"))
     size = text_bytes(docs)
     blocks, shards = size // BLOCK_BYTES + 1, size // 20 // SHARD_KEYS + 1
     rest_type = docs.schema["rest"].dataType.simpleString()

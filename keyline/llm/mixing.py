@@ -143,10 +143,14 @@ def _few(targets: DataFrame, most: int = 100_000) -> bool:
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         **shares) -> DataFrame:
-    """The documents that the mix takes, with all their columns and ``copies``, how often each is repeated."""
+    """The documents that the mix takes, with their columns and ``copies``, how often each is repeated.
+
+    A column of that name in ``docs`` is replaced.
+    """
     taken = (copies(docs, id_col, text_col, source_col, **shares).where("copies > 0")
              .select(F.struct("source", "doc_id", "size").alias("mix_key"), F.col("copies").alias("mix_copies"))
              .distinct())
-    keyed = docs.withColumn("mix_key", F.struct(F.col(source_col).alias("source"), F.col(id_col).alias("doc_id"),
-                                                word_count(F.col(text_col)).alias("size")))
-    return keyed.join(taken, "mix_key").drop("mix_key").withColumnRenamed("mix_copies", "copies")
+    key = F.struct(docs[source_col].alias("source"), docs[id_col].alias("doc_id"),
+                   word_count(docs[text_col]).alias("size"))
+    return docs.join(taken, key == taken["mix_key"]).select(
+        *(docs[c] for c in docs.columns if c != "copies"), taken["mix_copies"].alias("copies"))

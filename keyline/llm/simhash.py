@@ -139,4 +139,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
     surplus = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("surplus_id")).distinct()
-    return docs.join(surplus, docs[id_col] == F.col("surplus_id"), "left_anti")
+    return docs.join(surplus, docs[id_col] == surplus["surplus_id"], "left_anti")
