@@ -10,10 +10,10 @@ import argparse
 import inspect
 
 from keyline.plans import (arrivals, consumers, directory, ingest, joins, readings, routing, stats, streams,
-                           tables)
+                           tables, topics)
 from keyline.session import build_session
 
-MODULES = [tables, consumers, routing, stats, readings, joins, ingest, directory, streams, arrivals]
+MODULES = [tables, consumers, routing, stats, readings, joins, ingest, directory, streams, arrivals, topics]
 
 
 def jobs() -> dict:

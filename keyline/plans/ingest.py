@@ -25,10 +25,6 @@ def bound_company_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return bind_requests(read_table(spark, data_dir, "company_requests"), COMPANY_REQUEST)
 
 
-# A day of requests is one batch; so many tasks write it.
-TASKS_PER_DAY = 8
-
-
 def run_ingest(spark: SparkSession, bound: DataFrame, columns: list[str], name: str) -> DataFrame:
     """Write accepted and rejected requests in one pass; return the written table.
 
@@ -43,7 +39,7 @@ def run_ingest(spark: SparkSession, bound: DataFrame, columns: list[str], name:
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
         utc_day(F.col("received_at")).alias("batch"))
     path = new_output_dir(spark, name)
-    write_batches(out, path, ["outcome", "batch"], tasks_per_batch=TASKS_PER_DAY)
+    write_batches(out, path, ["outcome", "batch"], split_large=True)
     return spark.read.schema(out.schema).parquet(path)
 
 
@@ -53,7 +49,7 @@ def _user_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     part = routing.department_partition(F.col("department"), F.col("user_id"), F.lit(False),
                                         USER_LOG_PARTITIONS)
     bound = bound.withColumn("partition", F.when(F.col("reason").isNull(), part))
-    return run_ingest(spark, bound, ["request_id", *schemas.USER_FIELDS, "partition"], "user_ingest")
+    return run_ingest(spark, bound, ["request_id", "received_at", *schemas.USER_FIELDS, "partition"], "user_ingest")
 
 
 def _company_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +62,11 @@ def _outcome(written: DataFrame, outcome: str) -> DataFrame:
     return written.where(F.col("outcome") == outcome)
 
 
+def accepted_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted user requests with all that ingest knows of them: day (``batch``), time and log partition."""
+    return _outcome(_user_ingest(spark, data_dir), "accepted").withColumn("partition", F.col("partition").cast("int"))
+
+
 def accepted_users(spark: SparkSession, data_dir: str, written: DataFrame | None = None) -> DataFrame:
     """Accepted user requests as typed records with their user log partition."""
     written = written or _user_ingest(spark, data_dir)
@@ -262,4 +263,21 @@ SELECT msg_no, text AS key, text AS value, row_number() OVER (ORDER BY msg_no) -
 FROM message_texts
 """
 
+INGEST_TO_COMPANY_STATS_SQL = f"""
+WITH events AS (
+  SELECT DISTINCT seq, company_id, salary, status, department, ts FROM user_log WHERE NOT is_delete
+  UNION ALL SELECT b.request_id, b.company_id, b.salary, b.status, b.department, r.received_at
+  FROM ({_USERS_BOUND}) b JOIN user_requests r USING (request_id) WHERE b.reason IS NULL)
+SELECT company_id, count(*) AS headcount, CAST(sum(coalesce(salary, 0)) AS DOUBLE) AS total_salary,
+       CAST(sum(coalesce(salary, 0)) AS DOUBLE) / count(*) AS average_salary,
+       count(*) FILTER (WHERE upper(status) = 'ACTIVE') AS active_count,
+       count(*) - count(*) FILTER (WHERE upper(status) = 'ACTIVE') AS inactive_count,
+       count(*) FILTER (WHERE upper(department) = 'ENGINEERING') AS engineering_count,
+       count(*) FILTER (WHERE upper(department) = 'HR') AS hr_count,
+       count(*) FILTER (WHERE upper(department) = 'SALES') AS sales_count,
+       count(*) FILTER (WHERE upper(department) = 'FINANCE') AS finance_count,
+       max(epoch_ms(ts)) AS last_updated_at
+FROM events WHERE company_id IS NOT NULL GROUP BY company_id
+"""
+
 ATOMIC_BATCH_WRITE_SQL = "SELECT DISTINCT * FROM reading_log"

@@ -8,7 +8,6 @@ id makes a retried batch replace, not add to, its earlier attempt.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -27,20 +26,21 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_batches(df: DataFrame, path: str, batch_cols: list[str], tasks_per_batch: int = 1) -> None:
+def write_batches(df: DataFrame, path: str, batch_cols: list[str], split_large: bool = False) -> None:
     """Append batches to a table so that each is stored once and seen whole.
 
     Every distinct value of ``batch_cols`` is one batch and one partition
     folder.  With dynamic partition overwrite, writing a batch again replaces
     its folder instead of adding to it, so retries and repeated deliveries
     leave the table unchanged; the commit protocol moves each folder into
-    place only when the job commits.  Batches that can be large, such as whole
-    days, are split over ``tasks_per_batch`` tasks and files.
+    place only when the job commits.  With ``split_large``, for batches such as
+    whole days, adaptive execution splits a large batch over several tasks by
+    its measured size and lets one task write several small ones.
     """
     # An explicit partition count keeps adaptive execution from merging the
     # (often small) shuffle into a few tasks that would write folders serially.
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    split = [F.pmod(F.xxhash64(*df.columns), F.lit(tasks_per_batch))] if tasks_per_batch > 1 else []
-    (df.repartition(n, *batch_cols, *split).write.mode("overwrite")
+    dealt = df.hint("rebalance", *batch_cols) if split_large else df.repartition(n, *batch_cols)
+    (dealt.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*batch_cols).parquet(path))
