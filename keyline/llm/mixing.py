@@ -148,9 +148,10 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     A column of that name in ``docs`` is replaced.
     """
     taken = (copies(docs, id_col, text_col, source_col, **shares).where("copies > 0")
-             .select(F.struct("source", "doc_id", "size").alias("mix_key"), F.col("copies").alias("mix_copies"))
-             .distinct())
-    key = F.struct(docs[source_col].alias("source"), docs[id_col].alias("doc_id"),
-                   word_count(docs[text_col]).alias("size"))
-    return docs.join(taken, key == taken["mix_key"]).select(
-        *(docs[c] for c in docs.columns if c != "copies"), taken["mix_copies"].alias("copies"))
+             .select(F.struct("source", "doc_id", "size").alias("mix_key"), "copies").distinct())
+    # The key is a column of its own: as part of the join it would be computed at each comparison of a sort.
+    key = F.struct(F.col(source_col).alias("source"), F.col(id_col).alias("doc_id"),
+                   word_count(F.col(text_col)).alias("size"))
+    keyed = docs.select(key.alias("mix_key"), F.struct(*docs.columns).alias("doc"))
+    return keyed.join(taken, "mix_key").select(
+        *(F.col("doc")[c].alias(c) for c in docs.columns if c != "copies"), "copies")
