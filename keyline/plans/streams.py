@@ -16,7 +16,7 @@ from keyline.functions import full_name, tagged_line
 from keyline.plans.consumers import DLT_META
 from keyline.plans.tables import AS_OF_MS
 from keyline.session import new_output_dir
-from keyline.streaming import jobs
+from keyline.streaming import activity, jobs
 from keyline.streaming.runner import read_batches
 
 
@@ -107,6 +107,13 @@ def interval_join_inner_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                         .alias("line"))
 
 
+def profile_activity_joins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile updates joined with user activity in four forms, each published to its own output."""
+    out, ck = _folders(spark, "activity_joins_stream")
+    activity.run_activity_joins(spark, data_dir, out, ck)
+    return activity.joined_activity(spark, out)
+
+
 def stream_table_left_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival-order company enrichment as a stream holding each company's version."""
     out, ck = _folders(spark, "company_enrichment_stream")
