@@ -6,11 +6,13 @@ can be compared between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import (contamination, language, language_model, lines, mixing, passages, private_data, quality,
-                         simhash, warc)
+from keyline.llm import (contamination, language, language_model, lines, mixing, packing, passages, private_data,
+                         quality, simhash, warc)
 from keyline.llm.text import in_bucket
 from keyline.session import new_output_dir
 
@@ -100,3 +102,10 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "host", "host_rate")
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"),
+                                    f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=1, by_word=True)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
