@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import (contamination, language, language_model, lines, mixing, packing, passages, private_data,
-                         quality, simhash, warc)
+from keyline.llm import (contamination, language, language_model, lines, mixing, packing, passages, phrases,
+                         private_data, quality, simhash, warc)
 from keyline.llm.text import in_bucket
 from keyline.session import new_output_dir
 
@@ -109,3 +109,8 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     pieces = packing.pack_documents(_table(spark, data_dir, "documents"),
                                     f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=1, by_word=True)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in each language."""
+    return phrases.strongest_phrases(_table(spark, data_dir, "documents"))
