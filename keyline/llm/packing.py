@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ SIZE = 2048
 MAX_PADDING = 0.001
 CHUNK_BYTES = 8_000_000
 WORDS_AT_ONCE = 20_000
+KNOWN_WORDS = 2_000_000  # that a Python worker remembers
 RANK_BITS = 48  # a tail's length and rank share one number
 PART_BITS = 33  # so do a table part and a full sequence's number in it
 
@@ -107,26 +109,62 @@ class Plan:
             at = stop
 
 
-def encode(texts: pa.Array, tokenizer, end_id: int, by_word: bool) -> list[np.ndarray]:
-    """The token ids of each text, closed by ``end_id``; with ``by_word`` each distinct word is encoded once."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    if not by_word:
-        found = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return [np.array([*x.ids, end_id], np.uint32) for x in found]
-    words = pc.ascii_split_whitespace(texts)
-    codes = words.flatten().dictionary_encode()
-    each = []
-    for k in range(0, len(codes.dictionary), WORDS_AT_ONCE):
-        found = tokenizer.encode_batch_fast(codes.dictionary[k : k + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)
-        each += [np.array(x.ids, np.uint32) for x in found]
-    sizes = np.array([len(x) for x in each], np.int64)
-    known, starts = np.concatenate([np.zeros(0, np.uint32), *each]), np.cumsum(sizes) - sizes
-    which = codes.indices.to_numpy()
-    ends = np.concatenate([[0], np.cumsum(sizes[which])])
-    ids = known[np.repeat(starts[which] - ends[:-1], sizes[which]) + np.arange(ends[-1])]
-    word_bounds = words.offsets.to_numpy()
-    bounds = ends[word_bounds - word_bounds[0]]
-    return [np.append(ids[a:b], np.uint32(end_id)) for a, b in zip(bounds, bounds[1:])]
+class WordEncoder:
+    """Token ids of texts, for tokenizers that never look across white space: each distinct word is encoded once."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        self.tokenizer = _tokenizer(tokenizer_file)
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All known ids, and where each word's begin and how many they are."""
+        found = pc.index_in(words, self.words)
+        new = words.filter(found.is_null())
+        each = []
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            some = self.tokenizer.encode_batch_fast(new[k : k + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)
+            each += [np.array(x.ids, np.uint32) for x in some]
+        ids = np.concatenate([self.ids, *each])
+        sizes = np.concatenate([self.sizes, np.array([len(x) for x in each], np.int64)])
+        at = found.fill_null(-1).to_numpy().astype(np.int64)
+        at[at < 0] = len(self.words) + np.arange(len(new))
+        if len(sizes) <= KNOWN_WORDS:
+            self.words, self.ids, self.sizes = pa.concat_arrays([self.words, new]), ids, sizes
+        return ids, (np.cumsum(sizes) - sizes)[at], sizes[at]
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        ids, starts, sizes = self._of_words(coded.dictionary)
+        which = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])
+        flat = ids[np.repeat(starts[which] - ends[:-1], sizes[which]) + np.arange(ends[-1])]
+        word_bounds = words.offsets.to_numpy()
+        bounds = ends[word_bounds - word_bounds[0]]
+        return [flat[a:b] for a, b in zip(bounds, bounds[1:])]
+
+
+class TextEncoder:
+    """Token ids of whole texts, for any tokenizer."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        self.tokenizer = _tokenizer(tokenizer_file)
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+
+
+def _tokenizer(tokenizer_file: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(tokenizer_file)
+
+
+@cache
+def encoder(tokenizer_file: str, by_word: bool) -> WordEncoder | TextEncoder:
+    """One encoder for all tasks of a Python worker, so that it keeps the words it knows."""
+    return (WordEncoder if by_word else TextEncoder)(tokenizer_file)
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -141,13 +179,12 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, size: int, by_w
     """Each document's packed ids, its tail's length and rank in its table part, and the full sequences before it there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
-        from tokenizers import Tokenizer
-        tokenizer, part = Tokenizer.from_file(tokenizer_file), TaskContext.get().partitionId()
+        encode, part = encoder(tokenizer_file, by_word), TaskContext.get().partitionId()
         ranks, full = np.zeros(size, np.int64), 0
         for chunk in (c for batch in batches for c in _chunks(batch)):
             rows = []
-            for ids in encode(chunk["text"], tokenizer, end_id, by_word):
+            for ids in encode(chunk["text"].cast(pa.large_string()).fill_null("")):
+                ids = np.append(ids, np.uint32(end_id))
                 sequences, tail = divmod(len(ids), size)
                 rows.append((pack(ids), tail, int(ranks[tail]), full))
                 ranks[tail] += 1
