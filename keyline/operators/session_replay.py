@@ -36,23 +36,29 @@ CHANGE_SCHEMA = T.StructType([
 
 
 def _replay(pdf: pd.DataFrame, gap_ms: int, grace_ms: int | None, emit_changes: bool) -> pd.DataFrame:
-    """Replay the readings of any number of sensors in arrival order."""
-    pdf = pdf.sort_values(["sensor_id", "seq"], kind="stable")
+    """Replay the readings of any number of sensors in arrival order.
+
+    Rows may also be sessions found earlier: they reach from ``t`` to ``end``, hold
+    ``n`` readings, come first (no ``seq``) and are never ignored (no ``clock``).
+    """
+    pdf = pdf.sort_values(["sensor_id", "seq"], kind="stable", na_position="first")
     open_sessions: dict[str, tuple[list[int], dict[int, list]]] = {}
     out = []
     sensors = pdf["sensor_id"].to_numpy()
     ts = pdf["t"].to_numpy()
     temps = pdf["temp"].to_numpy()
-    seqs = pdf["seq"].to_numpy()
-    clocks = pdf["clock"].to_numpy() if grace_ms is not None else None
+    seqs = pdf["seq"].fillna(-1).to_numpy()
+    ends = pdf["end"].to_numpy() if "end" in pdf else ts
+    ns = pdf["n"].to_numpy() if "n" in pdf else np.ones(len(pdf), np.int64)
+    clocks = pdf["clock"].fillna(np.iinfo(np.int64).min).to_numpy() if grace_ms is not None else None
     for i in range(len(pdf)):
-        sensor, t, temp, seq = sensors[i], int(ts[i]), float(temps[i]), int(seqs[i])
+        sensor, t, end, temp, seq = sensors[i], int(ts[i]), int(ends[i]), float(temps[i]), int(seqs[i])
         # Per sensor: session starts (sorted) and sessions by start.
         starts, sessions = open_sessions.setdefault(sensor, ([], {}))
         touched = []
         # Sessions are disjoint and sorted by start; those touching t start at
         # most one gap after t and end at most one gap before it.
-        j = bisect.bisect_right(starts, t + gap_ms) - 1
+        j = bisect.bisect_right(starts, end + gap_ms) - 1
         while j >= 0:
             s = sessions[starts[j]]
             if s[1] >= t - gap_ms:
@@ -61,11 +67,11 @@ def _replay(pdf: pd.DataFrame, gap_ms: int, grace_ms: int | None, emit_changes:
             else:
                 break
         m_start = min([t] + [s[0] for s in touched])
-        m_end = max([t] + [s[1] for s in touched])
+        m_end = max([end] + [s[1] for s in touched])
         if clocks is not None and m_end + gap_ms + grace_ms < int(clocks[i]):
             continue
         total = temp + sum(s[2] for s in touched)
-        count = 1 + sum(s[3] for s in touched)
+        count = int(ns[i]) + sum(s[3] for s in touched)
         n = 0
         for s in touched:
             starts.remove(s[0])
@@ -86,6 +92,23 @@ def _replay(pdf: pd.DataFrame, gap_ms: int, grace_ms: int | None, emit_changes:
                          "total_temp": np.float64, "count": np.int64})
 
 
+def replay_merged(rows: DataFrame, groups: int, gap_ms: int, grace_ms: int) -> DataFrame:
+    """On-time sessions of readings that follow sessions found earlier, as sums ``total`` and ``n``.
+
+    ``merged`` is where the session would start if no reading were ignored; rows with
+    the same one are replayed in the same one of ``groups``.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _replay(pdf, gap_ms, grace_ms, False)
+
+    # As below, a fixed partition count keeps the replay from running serially.
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_group", F.pmod(F.hash("sensor_id", "merged"), F.lit(groups))).repartition(n, "_group")
+    out = dealt.groupBy("_group").applyInPandas(run, schema=CHANGE_SCHEMA)
+    return out.select("sensor_id", "window_start", "window_end", F.col("total_temp").cast("long").alias("total"),
+                      F.col("count").alias("n"))
+
+
 def replay_sessions(readings: DataFrame, gap_ms: int, grace_ms: int | None = None,
                     emit_changes: bool = True, key: str = "sensor_id", time_ms: str = "t",
                     bucket_ms: int = HOUR_MS, group_rows: int = 100_000) -> DataFrame:

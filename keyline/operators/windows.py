@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyline.operators.ordered import prefix_aggregate
+
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 
@@ -144,3 +146,58 @@ def sliding_means(df: DataFrame, key: str, time_ms: str, value: str, size_ms: in
                         (F.col("total_temp") / F.col("count")).alias("average_temp"),
                         F.col("_t").alias("window_start"),
                         (F.col("_t") + F.lit(size_ms)).alias("window_end"))
+
+
+def hopping_sums(df: DataFrame, key: str, time_ms: str, values: dict[str, Column], size_ms: int, advance_ms: int,
+                 clock: str | None = None, grace_ms: int = 0) -> DataFrame:
+    """Sums of ``values`` per key and window [k*advance, k*advance + size), added up in panes.
+
+    Windows that start one ``advance_ms`` apart share most of their rows, so rows
+    are first summed in panes of that width and only these sums go into every window
+    that holds the pane.  With ``clock``, a row counts only in windows whose end plus
+    ``grace_ms`` lies after it.  ``advance_ms`` must divide ``size_ms``; equal, they give
+    tumbling windows.
+    """
+    if size_ms % advance_ms:
+        raise ValueError("the window size must be a multiple of the advance")
+    pane, n = _floor_to(F.col(time_ms), advance_ms), size_ms // advance_ms
+    # The latest window starts with the pane; of the earlier ones the row misses those closed by its clock.
+    open_for = F.ceil((pane + F.lit(size_ms + grace_ms) - F.col(clock)) / F.lit(advance_ms)) if clock else F.lit(n)
+    panes = df.groupBy(key, pane.alias("_pane"), F.least(open_for, F.lit(n)).cast("int").alias("_open")).agg(
+        *[F.sum(v).alias(name) for name, v in values.items()]).where("_open > 0")
+    shared = panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_open") - 1)))
+    start = F.col("_pane") - F.col("_k") * F.lit(advance_ms)
+    return (shared.groupBy(key, start.alias("window_start")).agg(*[F.sum(name).alias(name) for name in values])
+            .withColumn("window_end", F.col("window_start") + F.lit(size_ms)))
+
+
+def sliding_sums(df: DataFrame, key: str, time_ms: str, values: dict[str, Column], size_ms: int,
+                 clock: str | None = None, grace_ms: int = 0, block_ms: int = HOUR_MS) -> DataFrame:
+    """Sums of ``values`` per key over data-driven windows [s, s + size], both ends inclusive.
+
+    A row at t opens [t - size, t] (start clamped at 0) and [t + 1, t + 1 + size].
+    With ``clock``, it opens and counts in only those windows whose end plus
+    ``grace_ms`` isn't before its clock.  So each row counts for one range of window
+    starts: its values are added where the range begins and taken off after its
+    end, and one running sum answers all windows, however many rows they share.
+    ``opened`` sums the values of the rows that open the window, as a struct.  Windows
+    without a row are left out; ``values`` are whole numbers, so that sums stay exact.
+    """
+    t, late = F.col(time_ms), (F.col(clock) - F.lit(size_ms + grace_ms)) if clock else F.lit(None).cast("long")
+
+    def event(at: Column, sign: int, when: Column) -> Column:
+        opens = [F.lit(None).cast("long") if sign else v.cast("long") for v in values.values()]
+        return F.when(when, F.struct(
+            at.alias("at"), F.lit(sign).alias("_rows"), *[(v * F.lit(sign)).cast("long").alias(f"_{n}") for n, v in values.items()],
+            F.lit(sign == 0).alias("_opens"), *[v.alias(f"_by_{n}") for n, v in zip(values, opens)]))
+
+    first, counts = F.greatest(t - F.lit(size_ms), late), F.coalesce(late <= t, F.lit(True))
+    starts = [F.greatest(t - F.lit(size_ms), F.lit(0)), t + F.lit(1)]
+    events = F.array(event(first, 1, counts), event(t + F.lit(1), -1, counts),
+                     *[event(s, 0, F.coalesce(s >= late, F.lit(True))) for s in starts])
+    rows = df.select(key, F.explode(F.array_compact(events)).alias("e")).select(key, "e.*")
+    running = prefix_aggregate(rows, [key], "at", {"_n": F.col("_rows"), **{name: F.col(f"_{name}") for name in values}},
+                               width=block_ms)
+    opened = F.struct(*[F.sum(f"_by_{name}").alias(name) for name in values]).alias("opened")
+    return (running.where("_opens and _n > 0").groupBy(key, F.col("at").alias("window_start"), *values).agg(opened)
+            .withColumn("window_end", F.col("window_start") + F.lit(size_ms)))

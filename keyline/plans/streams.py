@@ -16,7 +16,7 @@ from keyline.functions import full_name, tagged_line
 from keyline.plans.consumers import DLT_META
 from keyline.plans.tables import AS_OF_MS
 from keyline.session import new_output_dir
-from keyline.streaming import activity, jobs
+from keyline.streaming import activity, jobs, temperatures
 from keyline.streaming.runner import read_batches
 
 
@@ -142,3 +142,10 @@ def table_fk_join_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, out).select(
         "user_key", "is_delete", "user_id", "company_id", "name", "company", "country", "line",
         "batch_id")
+
+
+def temperature_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tumbling, hopping, session and sliding temperature averages, each from its own output of one stream."""
+    out, ck = _folders(spark, "temperature_windows_stream")
+    temperatures.run_temperature_windows(spark, data_dir, out, ck)
+    return temperatures.current_windows(spark, out)
