@@ -49,9 +49,11 @@ def _published(rows: DataFrame, is_delete: Column | None = None) -> DataFrame:
                        (F.lit(False) if is_delete is None else is_delete).alias("is_delete"))
 
 
-def changed_sessions(before: DataFrame, new: DataFrame, gap_ms: int = SESSION_GAP_MS, grace_ms: int = GRACE_MS) -> DataFrame:
-    """The sessions that ``new`` readings touch, with ``old`` if they were there before and ``now`` if they are there after."""
-    starts = windows.session_starts(new, "sensor_id", "t", gap_ms, order=None)
+def touched_spans(before: DataFrame, starts: DataFrame, gap_ms: int = SESSION_GAP_MS, grace_ms: int = GRACE_MS) -> DataFrame:
+    """Spans of new readings (with their ``session_start``), and the ``old`` sessions from before that these may join.
+
+    ``merged`` is where a session would start if no reading came too late, ``replayed`` whether one may have.
+    """
     late = F.col("t") + F.lit(gap_ms + grace_ms) < F.col("clock")
     spans = starts.groupBy("sensor_id", F.col("session_start").alias("window_start")).agg(
         F.max("t").alias("window_end"), F.sum("temp").alias("total"), F.count("*").alias("n"), F.max(late).alias("late"))
@@ -63,14 +65,18 @@ def changed_sessions(before: DataFrame, new: DataFrame, gap_ms: int = SESSION_GA
     begins = F.when(reached.isNull() | (F.col("window_start") > reached + F.lit(gap_ms)), F.col("window_start"))
     both = both.withColumn("begins", begins).withColumn("merged", F.max("begins").over(in_order)).drop("begins")
     whole = Window.partitionBy("sensor_id", "merged")
-    both = (both.withColumn("touched", F.max(~F.col("old")).over(whole)).where("touched")
+    return (both.withColumn("touched", F.max(~F.col("old")).over(whole)).where("touched")
             .withColumn("replayed", F.max("late").over(whole)))
+
+
+def changed_sessions(both: DataFrame, starts: DataFrame, gap_ms: int = SESSION_GAP_MS, grace_ms: int = GRACE_MS) -> DataFrame:
+    """The touched sessions, with ``old`` if they were there before and ``now`` if they are there after."""
     sums = [F.max("window_end").alias("window_end"), F.sum("total").alias("total"), F.sum("n").alias("n")]
     merged = both.where("not replayed").groupBy("sensor_id", F.col("merged").alias("window_start")).agg(*sums)
     suspects = both.where("replayed")
     readings = starts.join(suspects.where("not old").select("sensor_id", F.col("window_start").alias("session_start"), "merged"),
                            ["sensor_id", "session_start"])
-    groups = int(new.sparkSession.conf.get("spark.sql.shuffle.partitions")) + new.count() // REPLAYED_TOGETHER
+    groups = int(starts.sparkSession.conf.get("spark.sql.shuffle.partitions")) + starts.count() // REPLAYED_TOGETHER
     replayed = replay_merged(
         suspects.where("old").select("sensor_id", "merged", F.lit(None).cast("long").alias("seq"), F.col("window_start").alias("t"),
                                      F.col("window_end").alias("end"), F.col("total").alias("temp"), "n",
@@ -118,7 +124,13 @@ def run_temperature_windows(spark: SparkSession, source: str, out_dir: str, chec
         known = clocks.before(batch_id)
         arrived = landed.before(batch_id + 1).join(F.broadcast(known), "log_partition", "left")  # a row for each partition
         arrived = arrived.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
-        new = partition_clock(arrived, F.col("t"), dedupe=False).withColumn("clock", F.greatest("clock", "last_clock")).persist()
+        cached: list[DataFrame] = []
+
+        def keep(rows: DataFrame) -> DataFrame:
+            cached.append(rows.persist())
+            return rows
+
+        new = keep(partition_clock(arrived, F.col("t"), dedupe=False).withColumn("clock", F.greatest("clock", "last_clock")))
         try:
             moved = new.groupBy("log_partition").agg(F.max("seq").alias("last_seq"), F.max("clock").alias("last_clock"))
             moved = moved.unionByName(known).groupBy("log_partition").agg(
@@ -126,8 +138,8 @@ def run_temperature_windows(spark: SparkSession, source: str, out_dir: str, chec
             clocks.write(moved, batch_id)
             slowest = clocks.before(batch_id + 1).agg(F.min("last_clock")).first()[0]
             columns = recent.before(0).columns
-            readings = (new.select(*columns, F.lit(1).alias("fresh"))
-                        .unionByName(recent.before(batch_id).withColumn("fresh", F.lit(0))).persist())
+            readings = keep(new.select(*columns, F.lit(1).alias("fresh"))
+                            .unionByName(recent.before(batch_id).withColumn("fresh", F.lit(0))))
             late = {"clock": "clock", "grace_ms": GRACE_MS}
             values = {"total": F.col("temp"), "n": F.lit(1), "fresh": F.col("fresh")}
             hop = [(TUMBLING, TUMBLE_MS, TUMBLE_MS), (HOPPING, HOP_SIZE_MS, HOP_ADVANCE_MS)]
@@ -140,15 +152,16 @@ def run_temperature_windows(spark: SparkSession, source: str, out_dir: str, chec
             recent.write(readings.where(F.col("t") >= F.lit((slowest or 0) - HOP_SIZE_MS - GRACE_MS)).select(columns), batch_id)
 
             before = sessions.before(batch_id)
-            changed = changed_sessions(before, new).persist()
+            starts = keep(windows.session_starts(new, "sensor_id", "t", SESSION_GAP_MS, order=None))
+            spans = keep(touched_spans(before, starts))
+            changed = keep(changed_sessions(spans, starts))
             write_table(_published(changed, ~F.col("now")), f"{out_dir}/{SESSION}/batch_id={batch_id}")
             kept = before.join(changed.where("old").select("sensor_id", "window_start"), ["sensor_id", "window_start"], "left_anti")
             current = kept.unionByName(changed.where("now").select(before.columns))
             sessions.write(still_open(current, slowest).select(before.columns), batch_id)
-            changed.unpersist()
-            readings.unpersist()
         finally:
-            new.unpersist()
+            for rows in cached:
+                rows.unpersist()
 
     log = read_log_stream(spark, source, "reading_log", max_files_per_trigger)
     run_until_caught_up(log.select("seq", "log_partition", "sensor_id", epoch_ms("ts").alias("t"), "temp"), checkpoint, "append",
