@@ -2,10 +2,9 @@
 
 A batch holds a fixed range of ``seq``, so later batches hold later records and a
 record that is delivered again falls into its own batch.  What a table held
-after each batch follows from the records alone: all batches are computed in
-one plan, without a loop over them.  ``after`` limits the result to the batches
-that follow one already published, so a stopped job goes on without loss or
-repeats.
+after each batch follows from its records: any number of batches are computed in
+one plan, without a loop over them.  ``streaming.serving`` feeds the lookups with
+what is new and what its tables hold from before.
 """
 
 from __future__ import annotations
@@ -45,15 +44,11 @@ def _same(a: str, b: str) -> Column:
     return F.col(a).eqNullSafe(F.col(b))
 
 
-def company_lookups(spark: SparkSession, data_dir: str, after: int = -1) -> DataFrame:
-    """Each user record with its company as the replicated company table had it after the record's batch.
+def company_lookups(users: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each user record with its company as ``companies`` had it after the record's batch.
 
-    The table is renewed before a batch's users are looked up.  A company that
-    is not there yet, or deleted by then, is marked as not yet replicated.
+    A company that is not there yet, or deleted by then, is marked as not yet replicated.
     """
-    users = _arrived(spark, data_dir, "user_log", "user_id", "company_id", "first_name", "last_name", "department",
-                     "status").where(~F.col("is_delete") & (F.col("batch") > after))
-    companies = _arrived(spark, data_dir, "company_log", "name", "industry")
     known = _company_at(users.where("company_id is not null").select("company_id", "batch").distinct(), companies)
     known = known.where(F.col("match").isNotNull() & ~F.col("match.is_delete"))
     out = users.join(known, ["company_id", "batch"], "left")
@@ -65,25 +60,25 @@ def company_lookups(spark: SparkSession, data_dir: str, after: int = -1) -> Data
                           ("dept", F.col("department")), ("status", F.col("status")), ("company", company)]).alias("line"))
 
 
-def statistics_lookups(spark: SparkSession, data_dir: str, after: int = -1) -> DataFrame:
-    """Answers to each batch's lookups from the company statistics published with that batch.
+def running_statistics(users: DataFrame, before: DataFrame) -> DataFrame:
+    """The sums of each company's statistics after each batch with records of it.
 
-    The companies whose records arrive in a batch stand in for its lookups.
-    Statistics are summed once for each company and batch and then run on from
-    batch to batch; no lookup reads the user log.
+    ``before`` holds the sums that ``users`` add to; its rows come back as batch -1.
     """
-    users = _arrived(spark, data_dir, "user_log", "company_id", "salary", "status", "department", "ts")
-    users = users.where(~F.col("is_delete") & F.col("company_id").isNotNull())
+    users = users.where(F.col("company_id").isNotNull())
     sums = aggregates.stat_values(users)
     parts = users.groupBy("company_id", "batch").agg(
         *[F.sum(v).alias(n) for n, v in sums.items()], F.max(epoch_ms("ts")).alias("last_updated_at"))
+    parts = parts.unionByName(before.withColumn("batch", F.lit(-1).cast("long")))
     so_far = Window.partitionBy("company_id").orderBy("batch")
-    running = parts.select("company_id", "batch", *[F.sum(n).over(so_far).alias(n) for n in sums],
-                           F.max("last_updated_at").over(so_far).alias("last_updated_at"))
+    return parts.select("company_id", "batch", *[F.sum(n).over(so_far).alias(n) for n in sums],
+                        F.max("last_updated_at").over(so_far).alias("last_updated_at"))
+
+
+def statistics_lookups(lookups: DataFrame, running: DataFrame) -> DataFrame:
+    """Answers to ``lookups`` (company_id, batch) from the statistics as they stood after that batch."""
     published = aggregates.finish_stats(running.withColumn("key", F.struct("company_id", "batch")), "key")
     values = [c for c in schemas.COMPANY_STATS_COLUMNS if c != "company_id"]
-    lookups = (_arrived(spark, data_dir, "company_log").where(F.col("batch") > after)
-               .select(F.col("record_key").alias("company_id"), "batch").distinct())
     out = asof_join(lookups, published.select("key.*", *values), "company_id", "company_id", "batch", "batch", "batch",
                     values, how="left", width=1)
     return out.select("batch", "company_id", F.col("match").isNotNull().alias("found"),

@@ -16,7 +16,7 @@ from keyline.functions import full_name, tagged_line
 from keyline.plans.consumers import DLT_META
 from keyline.plans.tables import AS_OF_MS
 from keyline.session import new_output_dir
-from keyline.streaming import activity, jobs, temperatures
+from keyline.streaming import activity, jobs, serving, temperatures
 from keyline.streaming.runner import read_batches
 
 
@@ -149,3 +149,17 @@ def temperature_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _folders(spark, "temperature_windows_stream")
     temperatures.run_temperature_windows(spark, data_dir, out, ck)
     return temperatures.current_windows(spark, out)
+
+
+def company_stats_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to each arrival batch's lookups from the company statistics published with that batch."""
+    out, ck = _folders(spark, "company_stats_serving")
+    serving.run_statistics(spark, data_dir, out, f"{out}-table", ck)
+    return read_batches(spark, out).drop("batch_id")
+
+
+def global_company_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user record with its company as the replicated company table had it after the record's batch."""
+    out, ck = _folders(spark, "global_company_lookup_stream")
+    serving.run_company_lookups(spark, data_dir, out, f"{out}-table", ck)
+    return read_batches(spark, out).drop("batch_id")

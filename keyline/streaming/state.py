@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyline.sources.sinks import write_table
-from keyline.streaming.runner import batch_ids
+from keyline.streaming.runner import batch_ids, declare_output
 
 
 class StateTable:
@@ -34,3 +35,49 @@ class StateTable:
             folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
             self.written.remove(old)
         self.written.append(batch_id)
+
+
+class PublishedTable:
+    """A table that others look keys up in while a stream keeps it up to date.
+
+    Rows lie in folders by the hash of their key, sorted by key.  A lookup reads the
+    folders of its keys, and an update rewrites only those of the keys it changes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = 64) -> None:
+        self.spark, self.path, self.key, self.buckets = spark, path, key, buckets
+        self.schema = f"{schema}, bucket int"
+        # An update is computed once and then put in place; after a failure it is only put in place again.
+        self.updates = StateTable(spark, f"{path}-updates", self.schema)
+        declare_output(path, spark.createDataFrame([], self.schema))
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash(self.key), F.lit(self.buckets)))
+
+    def _near(self, keys: DataFrame) -> DataFrame:
+        """All rows that lie in a folder with one of ``keys``; there are never more folder numbers than ``buckets``."""
+        touched = [r.bucket for r in self._with_bucket(keys.select(self.key)).select("bucket").distinct().collect()]
+        return self.spark.read.schema(self.schema).parquet(self.path).where(F.col("bucket").isin(touched))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key is in the column ``key`` of ``keys``."""
+        return self._near(keys).join(keys.select(self.key).distinct(), self.key, "left_semi").drop("bucket")
+
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace or add ``rows``, one for each key."""
+        others = self._near(rows).join(rows.select(self.key), self.key, "left_anti")
+        self.updates.write(self._with_bucket(rows).unionByName(others), batch_id)
+        self._put(batch_id)
+
+    def repeat(self, batch_id: int) -> bool:
+        """Put the update of a repeated batch in place again; False if there is none yet."""
+        if batch_id not in batch_ids(self.spark, self.updates.path):
+            return False
+        self._put(batch_id)
+        return True
+
+    def _put(self, batch_id: int) -> None:
+        rows = self.updates.before(batch_id + 1)
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        (rows.repartition(n, "bucket").sortWithinPartitions("bucket", self.key).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))

@@ -1,11 +1,18 @@
 """Results per arrival batch, against tables kept in plain dictionaries batch by batch."""
 
 import collections
+import os
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from keyline.plans import arrivals, stats
+from keyline.plans import arrivals, stats, streams
 from keyline.sources.logs import read_log
+from keyline.streaming import serving
+from keyline.streaming.runner import read_batches
+from keyline.streaming.state import PublishedTable
+from tests.frames import diff, same_rows, spark_rows
 
 
 def _batches(spark, data, name):
@@ -42,7 +49,7 @@ def test_every_batch_sees_the_tables_as_of_then(spark, data_root, scale):
             if now.get(key) != lines.get(key):
                 changes[batch, key] = (key not in now, now.get(key))
         lines = now
-    got = {r.user_seq: r for r in arrivals.company_lookups(spark, data).collect()}
+    got = {r.user_seq: r for r in streams.global_company_lookup_stream(spark, data).collect()}
     assert {k: (r.batch, r.company_seq) for k, r in got.items()} == {k: v[:2] for k, v in lookups.items()}
     assert all(got[k].line.endswith(v[2]) for k, v in lookups.items())
     found = arrivals.user_company_changes(spark, data).collect()
@@ -53,7 +60,7 @@ def test_every_batch_sees_the_tables_as_of_then(spark, data_root, scale):
 
 def test_the_last_batch_is_answered_from_the_whole_statistics(spark, data_root):
     data = f"{data_root}/sf0.001"
-    got = arrivals.statistics_lookups(spark, data).collect()
+    got = streams.company_stats_serving(spark, data).collect()
     keys = {(b, c.record_key) for b, rows in _batches(spark, data, "company_log").items() for c in rows}
     assert {(r.batch, r.company_id) for r in got} == keys and len(got) == len(keys)
     users = _batches(spark, data, "user_log")
@@ -66,3 +73,35 @@ def test_the_last_batch_is_answered_from_the_whole_statistics(spark, data_root):
         if r.batch == last and r.found:
             assert r.total_salary == pytest.approx(whole[r.company_id].total_salary)
             assert r.last_updated_at == whole[r.company_id].last_updated_at
+
+
+@pytest.mark.parametrize("run, query", [(serving.run_statistics, streams.company_stats_serving),
+                                        (serving.run_company_lookups, streams.global_company_lookup_stream)])
+def test_tables_continue_from_what_they_hold(spark, data_root, scratch, run, query):
+    data, start = f"{data_root}/odd", 0
+    os.makedirs(f"{scratch}/src")
+    for end in (2, 5, 100):
+        for name in serving.LOGS:
+            rows = pq.read_table(f"{data}/{name}.parquet")
+            batch = [s // arrivals.BATCH_SEQS for s in rows["seq"].to_pylist()]
+            # The last batch of the part before is delivered again.
+            pq.write_table(rows.filter([max(start - 1, 0) <= b < end for b in batch]), f"{scratch}/src/{name}-{end}.parquet")
+        run(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/table", f"{scratch}/ck")
+        start = end
+    got, want = spark_rows(read_batches(spark, f"{scratch}/out").drop("batch_id")), spark_rows(query(spark, data))
+    assert same_rows(got, want), diff(got, want)
+
+
+def test_a_lookup_reads_one_folder_and_a_repeated_update_adds_nothing(spark, scratch):
+    table = PublishedTable(spark, f"{scratch}/table", "k string, v long", "k", buckets=8)
+    rows = spark.range(100).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v"))
+    table.update(rows, 0)
+    table.update(rows.where("v < 2").withColumn("v", F.col("v") + 1000), 1)
+    assert table.repeat(1) and not table.repeat(2)
+    assert table.lookup(rows).count() == 100 and table.lookup(rows).agg(F.sum("v")).first()[0] == 4950 + 2000
+    key = spark.createDataFrame([("1",)], "k string")
+    own = key.select(F.pmod(F.hash("k"), F.lit(8))).first()[0]
+    for other in set(range(8)) - {own}:  # unreadable files, made up to show that nobody opens them
+        with open(f"{scratch}/table/bucket={other}/part-broken.parquet", "wb") as file:
+            file.write(b"not a table")
+    assert [tuple(r) for r in table.lookup(key).collect()] == [("1", 1001)]
