@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline import schemas
+from keyline.functions.hashing import kafka_partition
 from keyline.functions.time import utc_day, utc_hour
 from keyline.operators import routing
+from keyline.operators.ordered import prefix_aggregate
 from keyline.session import new_output_dir
 from keyline.sources import distinct_records, read_log, read_table
 from keyline.sources.requests import COMPANY_REQUEST, USER_REQUEST, bind_requests
 from keyline.sources.sinks import write_and_read, write_batches, write_table
+from keyline.streaming.runner import batch_ids, declare_output
 
-USER_LOG_PARTITIONS = 4
+USER_LOG_PARTITIONS = COMPANY_LOG_PARTITIONS = 4
 COMPANY_TARGETS = ["company-topic", "company-changelog-topic", "global-company-topic"]
 
 
@@ -43,8 +46,8 @@ def run_ingest(spark: SparkSession, bound: DataFrame, columns: list[str], name:
     return spark.read.schema(out.schema).parquet(path)
 
 
-def _user_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bind user requests and write them, accepted ones with their log partition."""
+def user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All user requests bound and written, with their ``outcome``; accepted ones with their log partition."""
     bound = bound_user_requests(spark, data_dir)
     part = routing.department_partition(F.col("department"), F.col("user_id"), F.lit(False),
                                         USER_LOG_PARTITIONS)
@@ -64,12 +67,12 @@ def _outcome(written: DataFrame, outcome: str) -> DataFrame:
 
 def accepted_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted user requests with all that ingest knows of them: day (``batch``), time and log partition."""
-    return _outcome(_user_ingest(spark, data_dir), "accepted").withColumn("partition", F.col("partition").cast("int"))
+    return _outcome(user_requests(spark, data_dir), "accepted").withColumn("partition", F.col("partition").cast("int"))
 
 
 def accepted_users(spark: SparkSession, data_dir: str, written: DataFrame | None = None) -> DataFrame:
     """Accepted user requests as typed records with their user log partition."""
-    written = written or _user_ingest(spark, data_dir)
+    written = written or user_requests(spark, data_dir)
     return _outcome(written, "accepted").select(
         "request_id", *schemas.USER_FIELDS, F.col("partition").cast("int").alias("partition"))
 
@@ -80,20 +83,61 @@ def accepted_companies(spark: SparkSession, data_dir: str, written: DataFrame |
     return _outcome(written, "accepted").select("request_id", *schemas.COMPANY_FIELDS)
 
 
-def ingest_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed user records from accepted request bodies, appended to a user log."""
-    return accepted_users(spark, data_dir)
+def append_requests(records: DataFrame, log: DataFrame, log_dir: str) -> DataFrame:
+    """Append ``records`` to the log whose own records are ``log`` and whose appended ones lie in ``log_dir``; return the latter.
+
+    Records have a ``request_id`` and a ``log_partition``.  In the order of their requests each takes the next free
+    offset of its partition.  A request that was appended before keeps its place and adds nothing, so a batch can be
+    sent again whole or in part.  A batch is a folder that readers see once it is complete.
+    """
+    spark = records.sparkSession
+    declare_output(log_dir, records.withColumn("log_offset", F.lit(0).cast("long")))
+
+    def appended() -> DataFrame:
+        columns = spark.read.parquet(f"{log_dir}/_columns").schema
+        folders = [f"{log_dir}/batch_id={k}" for k in batch_ids(spark, log_dir)]
+        return spark.read.schema(columns).parquet(*(folders or [f"{log_dir}/_columns"]))
+
+    before, place = appended(), ["log_partition", "log_offset"]
+    new = records.join(before.select("request_id"), "request_id", "left_anti")
+    if not new.isEmpty():
+        free = log.select(place).unionByName(before.select(place)).groupBy("log_partition").agg(
+            (F.max("log_offset") + 1).alias("_free"))
+        numbered = prefix_aggregate(new, ["log_partition"], "request_id", {"_n": F.lit(1).cast("long")})
+        numbered = numbered.join(F.broadcast(free), "log_partition", "left")  # one row for each log partition
+        offset = F.coalesce("_free", F.lit(0)) + F.col("_n") - 1
+        write_table(numbered.withColumn("log_offset", offset).select(before.columns),
+                    f"{log_dir}/batch_id={max(batch_ids(spark, log_dir), default=-1) + 1}")
+    return appended()
+
+
+def append_user_requests(spark: SparkSession, accepted: DataFrame, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Accepted user requests appended to the user log; ``log_dir`` holds what was appended before."""
+    records = accepted.select(
+        "request_id", F.col("partition").cast("int").alias("log_partition"), F.col("received_at").alias("ts"),
+        F.col("user_id").alias("record_key"), F.lit(False).alias("is_delete"), *schemas.USER_FIELDS)
+    return append_requests(records, read_log(spark, data_dir, "user_log"), log_dir or new_output_dir(spark, "user_log_appended"))
+
+
+def ingest_user_requests(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Typed user records from accepted request bodies, appended to the user log in their partition."""
+    appended = append_user_requests(spark, accepted_user_records(spark, data_dir), data_dir, log_dir)
+    return appended.select("request_id", *schemas.USER_FIELDS, F.col("log_partition").alias("partition"))
 
 
 def user_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request bodies user ingest cannot accept, unchanged, with a reason."""
-    return _outcome(_user_ingest(spark, data_dir), "rejected").select(
+    return _outcome(user_requests(spark, data_dir), "rejected").select(
         "request_id", "body", "reason")
 
 
-def ingest_company_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed company records from accepted request bodies, appended to a company log."""
-    return accepted_companies(spark, data_dir)
+def ingest_company_requests(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Typed company records from accepted request bodies, appended to the company log by company id."""
+    records = accepted_companies(spark, data_dir).withColumn("record_key", F.col("company_id")).withColumn(
+        "log_partition", kafka_partition(F.col("company_id"), COMPANY_LOG_PARTITIONS).cast("int"))
+    appended = append_requests(records, read_log(spark, data_dir, "company_log"),
+                               log_dir or new_output_dir(spark, "company_log_appended"))
+    return appended.select("request_id", *schemas.COMPANY_FIELDS)
 
 
 def company_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +209,6 @@ def message_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     Offsets are positions in ``msg_no`` order, computed as block-wise running
     counts so that no single task numbers the whole log.
     """
-    from keyline.operators.ordered import prefix_aggregate
     texts = read_table(spark, data_dir, "message_texts").select("msg_no", "text")
     numbered = prefix_aggregate(texts, [], "msg_no", sums={"_pos": F.lit(1).cast("long")})
     log = numbered.select("msg_no", F.col("text").alias("key"), F.col("text").alias("value"),

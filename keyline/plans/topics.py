@@ -17,10 +17,10 @@ from keyline.operators import aggregates
 from keyline.operators.changelog import expire, latest_per_key
 from keyline.operators.ordered import partition_clock
 from keyline.operators.routing import not_inactive
-from keyline.operators.validation import user_rules
+from keyline.operators.validation import consumer_outcomes, user_rules
 from keyline.plans.arrivals import BATCH_SEQS
 from keyline.plans.consumers import DLT_META, USER_TOPIC, outcomes_of
-from keyline.plans.ingest import accepted_user_records
+from keyline.plans.ingest import accepted_user_records, append_user_requests, user_requests
 from keyline.plans.tables import AS_OF_MS, DAY_MS, USER_RETENTION_MS
 from keyline.session import new_output_dir
 from keyline.sources import distinct_records, read_log
@@ -79,6 +79,27 @@ def ingest_to_company_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(spark, aggregates.company_stats(events), new_output_dir(spark, "company_stats"))
 
 
+def user_request_delivery(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """What became of each user request: rejected, skipped, dead-lettered or acknowledged, and its place in the log.
+
+    Accepted requests are appended to the user log, and the user consumer reads them there.  Its
+    acknowledged records and dead letters are written as one table.  ``log_dir`` holds what was appended
+    before; requests sent again keep their places there.
+    """
+    requests = user_requests(spark, data_dir)
+    accepted = requests.where("outcome = 'accepted'")
+    appended = append_user_requests(spark, accepted, data_dir, log_dir).join(accepted.select("request_id"), "request_id", "left_semi")
+    read = appended.where(not_inactive(F.col("status"))).withColumn("seq", F.col("request_id"))
+    consumed = write_and_read(spark, consumer_outcomes(read, user_rules(), USER_TOPIC, schemas.USER_FIELDS, AS_OF_MS),
+                              new_output_dir(spark, "user_request_consumer"), ["outcome"])
+    outcome = F.when(F.col("outcome") == "dead", "dead-lettered").otherwise("acknowledged")
+    nowhere = [F.lit(None).cast(kind).alias(name) for name, kind in (("log_partition", "int"), ("log_offset", "long"))]
+    return (consumed.select(F.col("seq").alias("request_id"), outcome.alias("outcome"), "log_partition", "log_offset")
+            .unionByName(appended.where(~not_inactive(F.col("status"))).select("request_id", F.lit("skipped").alias("outcome"),
+                                                                              "log_partition", "log_offset"))
+            .unionByName(requests.where("outcome = 'rejected'").select("request_id", F.lit("rejected").alias("outcome"), *nowhere)))
+
+
 def clean_user_topics(spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS) -> DataFrame:
     """What is left of the user topic and of its dead letters after cleanup.
 
