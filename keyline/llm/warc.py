@@ -11,9 +11,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +41,7 @@ def payload_digest(payload: bytes) -> str:
 def _record(page_id: str | None, url: str | None, html: str | None, original: str | None) -> str:
     """One record without the blank lines that end it; ``original`` is the page that holds the payload."""
     payload = (html or "").encode()
-    address = re.sub(r"[\r\n]", "", url or "")
+    address = quote(url or "", safe=string.punctuation)
     head = [f"WARC-Type: {'response' if original is None else 'revisit'}",
             *([f"WARC-Record-ID: <urn:page:{page_id}>"] if page_id is not None else []),
             "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Target-URI: {address}",
@@ -58,7 +60,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     Of pages with equal payloads of at least ``min_bytes``, the one with the
     largest id holds the payload (all of them, if it repeats) and the others
-    refer to it.  A null html is an empty payload.  Repeated payloads are found
+    refer to it.  A null html is an empty payload.  Characters that a URL can't hold are
+    percent-encoded.  Repeated payloads are found
     by their digests; no text is shuffled while there are at most
     ``MAX_HELD_REPEATS`` of them.
     """
@@ -100,8 +103,8 @@ def _read_record(data: bytes, at: int) -> Part:
     version, head_end = VERSION.match(data, at), HEAD_END.search(data, at)
     if not version or not head_end:
         raise ValueError("no record header")
-    lines = data[version.end() : head_end.start()].decode("utf-8", "replace").splitlines()
-    headers = {k.strip().lower(): v.strip() for k, colon, v in (x.partition(":") for x in lines) if colon}
+    lines = data[version.end() : head_end.start()].decode("utf-8", "replace").split("\n")
+    headers = {k.strip().lower(): v.strip(" \t\r") for k, colon, v in (x.partition(":") for x in lines) if colon}
     if "warc-type" not in headers or not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
         raise ValueError("header without type or length")
     end = head_end.end() + int(headers["content-length"])
@@ -121,14 +124,16 @@ def _read_record(data: bytes, at: int) -> Part:
 
 def _read_member(data: bytes, at: int) -> tuple[bytes, int]:
     """What the gzip member at ``at`` holds, and where it ends; raises ValueError if it is damaged."""
-    stream = zlib.decompressobj(31)
-    try:
-        held = stream.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise ValueError(f"damaged member: {e}") from e
-    if not stream.eof:
-        raise ValueError("truncated member")
-    return held, len(data) - len(stream.unused_data)
+    stream, held, step = zlib.decompressobj(31), [], 4096
+    while not stream.eof:  # in growing steps, since what follows the member is copied each time
+        if at >= len(data):
+            raise ValueError("truncated member")
+        try:
+            held.append(stream.decompress(data[at : at + step]))
+        except zlib.error as e:
+            raise ValueError(f"damaged member: {e}") from e
+        at, step = min(at + step, len(data)), min(2 * step, 1 << 20)
+    return b"".join(held), at - len(stream.unused_data)
 
 
 def read_archive(data: bytes) -> Iterator[Part]:

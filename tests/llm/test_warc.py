@@ -64,3 +64,27 @@ def test_members_after_a_damaged_one_are_recovered():
     start = len(members[0] + members[1])
     assert len(ids(data)) == 5 and gaps(data) == [(start, start + len(broken))]
     assert len(ids(data[:-10])) == 4
+
+
+def test_a_url_cannot_add_headers():
+    odd = "http://example.com/a\u2028WARC-Type: revisit\x85WARC-Type: revisit\x0bWARC-Type: revisit\r\nWARC-Type: revisit"
+    record = warc._record("1", odd, "x", None).encode()
+    raw = record.replace(b"http://example.com/a", "http://example.com/\u2028WARC-Type: revisit".encode())  # as others may write it
+    for data in (record, raw):
+        assert [p.headers["warc-type"] for p in warc.read_archive(data)] == ["response"]
+
+
+def test_compressed_archives_are_read_in_linear_time():
+    class Counted(bytes):
+        copied = 0
+
+        def __getitem__(self, key):
+            part = bytes.__getitem__(self, key)
+            Counted.copied += len(part) if isinstance(part, bytes) else 1
+            return part
+
+    data = Counted(b"".join(gzip.compress(random.Random(k).randbytes(3000) + RECORDS[0], 1) for k in range(500)))
+    at = 0
+    while at < len(data):
+        at = warc._read_member(data, at)[1]
+    assert Counted.copied < 4 * len(data)
