@@ -103,15 +103,15 @@ def test_components_of_long_paths_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-@pytest.mark.parametrize("max_hashes", [200_000, 3])
-def test_benchmark_passages_are_found_word_by_word(spark, max_hashes):
+@pytest.mark.parametrize("max_bits", [contamination.MAX_BITS, 64])
+def test_benchmark_passages_are_found_word_by_word(spark, max_bits):
     rng = random.Random(6)
     items = [(k, sentence(rng, n)) for k, n in enumerate([40, 20, 13, 4, 0])] + [(9, None), (None, sentence(rng, 20))]
     docs = odd_rows() + [(200, f"{sentence(rng, 30)} {items[0][1].upper()}, {items[3][1]}!"),
                          (201, " ".join(items[0][1].split()[:12])), (202, "\n".join(items[1][1].split()[3:18])),
                          (203, items[-1][1])]
     got = contamination.find_passages(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"),
-                                      max_hashes=max_hashes)
+                                      max_bits=max_bits)
 
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
