@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline import schemas
@@ -55,6 +55,40 @@ def company_stats_current_users(spark: SparkSession, data_dir: str) -> DataFrame
     return aggregates.company_stats(current.where(F.col("company_id").isNotNull()))
 
 
+def headcount_by_day(users: DataFrame) -> DataFrame:
+    """Each company's people, active people and salaries at the end of every UTC day.
+
+    ``users`` is the user log.  A person's state at midnight is their last record by
+    event time, however late it arrived.  Only changes from one state to the next are
+    summed, so the work grows with the records and not with people times days.
+    Salaries are summed as decimals: whoever leaves takes away exactly what they brought.
+    """
+    users = users.select("record_key", "seq", "ts", "is_delete", "company_id", "status", "salary").withColumn("day", F.to_date("ts"))
+    last_day = users.agg(F.max("day")).first()[0]
+    newest = Window.partitionBy("record_key", "day").orderBy(F.desc("ts"), F.desc("seq"))
+    states = users.withColumn("n", F.row_number().over(newest)).where("n = 1").withColumn(
+        "until", F.lead("day").over(Window.partitionBy("record_key").orderBy("day")))
+    states = states.where(~F.col("is_delete") & F.col("company_id").isNotNull()).select(
+        "company_id", "day", "until", F.lit(1).alias("people"), (F.upper(F.coalesce("status", F.lit(""))) == "ACTIVE").cast("int").alias("active"),
+        F.coalesce("salary", F.lit(0)).cast("decimal(28,6)").alias("salary"))
+    sums = ["people", "active", "salary"]
+    moves = states.select("company_id", "day", *sums).unionByName(
+        states.where("until is not null").select("company_id", F.col("until").alias("day"), *[(-F.col(c)).alias(c) for c in sums]))
+    days = Window.partitionBy("company_id").orderBy("day")  # a row for each day at most
+    totals = moves.groupBy("company_id", "day").agg(*[F.sum(c).alias(c) for c in sums]).select(
+        "company_id", F.col("day").alias("since"), F.coalesce(F.date_sub(F.lead("day").over(days), 1), F.lit(last_day)).alias("last"),
+        *[F.sum(c).over(days).alias(c) for c in sums])
+    total = F.col("salary").cast("double")
+    return totals.where("people > 0").withColumn("day", F.explode(F.sequence("since", "last"))).select(
+        "day", "company_id", F.col("people").alias("headcount"), F.col("active").alias("active_count"),
+        total.alias("total_salary"), (total / F.col("people")).alias("average_salary"))
+
+
+def company_headcount_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each company's workforce develops over the days of the user log."""
+    return headcount_by_day(read_log(spark, data_dir, "user_log"))
+
+
 def stats_lookup(keys: DataFrame, stats: DataFrame, key: str = "company_id") -> DataFrame:
     """Statistics for requested keys; ``found`` is false and values null on a miss."""
     hit = stats.withColumn("_found", F.lit(True))
@@ -131,3 +165,19 @@ SELECT seq, company_id, headcount, total_salary, total_salary / headcount AS ave
        engineering_count, hr_count, sales_count, finance_count, last_updated_at
 FROM r
 """
+
+COMPANY_HEADCOUNT_BY_DAY_SQL = """
+WITH days AS (
+  SELECT CAST(unnest(generate_series(CAST(min(CAST(ts AS DATE)) AS TIMESTAMP), CAST(max(CAST(ts AS DATE)) AS TIMESTAMP),
+                                     INTERVAL 1 DAY)) AS DATE) AS day
+  FROM user_log),
+states AS (
+  SELECT d.day, u.*, row_number() OVER (PARTITION BY d.day, u.record_key ORDER BY u.ts DESC, u.seq DESC) AS n
+  FROM days d JOIN user_log u ON CAST(u.ts AS DATE) <= d.day)
+SELECT day, company_id, count(*) AS headcount, count(*) FILTER (WHERE upper(status) = 'ACTIVE') AS active_count,
+       CAST(sum(coalesce(salary, 0)) AS DOUBLE) AS total_salary,
+       CAST(sum(coalesce(salary, 0)) AS DOUBLE) / count(*) AS average_salary
+FROM states
+WHERE n = 1 AND NOT is_delete AND company_id IS NOT NULL
+GROUP BY day, company_id
+"""

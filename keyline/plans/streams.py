@@ -16,7 +16,7 @@ from keyline.functions import full_name, tagged_line
 from keyline.plans.consumers import DLT_META
 from keyline.plans.tables import AS_OF_MS
 from keyline.session import new_output_dir
-from keyline.streaming import activity, jobs, serving, temperatures
+from keyline.streaming import activity, cleaning, jobs, serving, temperatures
 from keyline.streaming.runner import read_batches
 
 
@@ -163,3 +163,10 @@ def global_company_lookup_stream(spark: SparkSession, data_dir: str) -> DataFram
     out, ck = _folders(spark, "global_company_lookup_stream")
     serving.run_company_lookups(spark, data_dir, out, f"{out}-table", ck)
     return read_batches(spark, out).drop("batch_id")
+
+
+def clean_user_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that leave the user log as it grows, each with the batch after which it went and why."""
+    out, ck = _folders(spark, "clean_user_log_stream")
+    cleaning.run_cleaning(spark, data_dir, out, f"{out}-table", ck)
+    return read_batches(spark, out).drop("batch_id")

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyline.sources.logs import read_log_stream
 from keyline.sources.sinks import write_table
 from keyline.streaming.runner import batch_ids, declare_output
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class StateTable:
     """A small table that each micro-batch replaces whole.
 
@@ -31,8 +39,7 @@ class StateTable:
         write_table(rows, f"{self.path}/batch_id={batch_id}")
         # The batch before this one is committed; a repeated batch reads its version, never an older one.
         for old in [i for i in self.written if i < batch_id - 1]:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={old}")
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _delete(self.spark, f"{self.path}/batch_id={old}")
             self.written.remove(old)
         self.written.append(batch_id)
 
@@ -81,3 +88,83 @@ class PublishedTable:
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (rows.repartition(n, "bucket").sortWithinPartitions("bucket", self.key).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+
+
+class VersionedTable:
+    """A table that changes as a whole: readers see it as one batch left it, never half of the next.
+
+    Rows lie in folders by the hash of their key.  A batch writes the folders it changes
+    anew, beside the old ones, and then a small list of the folders that now make up the
+    table.  Folders that this object wrote are removed once the last two lists don't name them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order: str, buckets: int = 64) -> None:
+        self.spark, self.path, self.key, self.order, self.buckets = spark, path, key, order, buckets
+        self.schema = f"{schema}, bucket int"
+        # ``lowest`` is the smallest ``order`` in a folder.
+        self.lists = StateTable(spark, f"{path}/versions", "bucket int, written long, lowest timestamp")
+        self.written: set[tuple[int, int]] = set()
+
+    def bucket(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(self.buckets))
+
+    def _folder(self, written: int, bucket: int) -> str:
+        return f"{self.path}/rows/batch_id={written}/bucket={bucket}"
+
+    def before(self, batch_id: int, buckets: set[int] | None = None) -> DataFrame:
+        """The rows as the batches before ``batch_id`` left them, of all folders or some."""
+        folders = [self._folder(r.written, r.bucket) for r in self.lists.before(batch_id).collect()
+                   if buckets is None or r.bucket in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).drop("bucket")
+        return self.spark.read.schema(self.schema).option("basePath", f"{self.path}/rows").parquet(*folders).drop("bucket", "batch_id")
+
+    def current(self) -> DataFrame:
+        """The rows as the last complete batch left them."""
+        return self.before(2 ** 62)
+
+    def write(self, rows: DataFrame, buckets: set[int], batch_id: int) -> None:
+        """Replace what lies in ``buckets`` by ``rows``."""
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        (rows.withColumn("bucket", self.bucket()).repartition(n, "bucket").sortWithinPartitions("bucket", self.key)
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/rows/batch_id={batch_id}"))
+        lowest = rows.groupBy(self.bucket().alias("bucket")).agg(F.min(self.order).alias("lowest")).select(
+            "bucket", F.lit(batch_id).cast("long").alias("written"), "lowest")
+        old = self.lists.before(batch_id)
+        self.lists.write(old.where(~F.col("bucket").isin(buckets)).unionByName(lowest).coalesce(1), batch_id)
+        now = {(r.written, r.bucket) for r in self.lists.before(batch_id + 1).collect()}
+        named = now | {(r.written, r.bucket) for r in old.collect()}
+        for folder in self.written - named:
+            _delete(self.spark, self._folder(*folder))
+        self.written = (self.written & named) | {f for f in now if f[0] == batch_id}
+
+
+class NewRecords:
+    """The records of some logs that a stream hasn't had yet.
+
+    Records of a log partition arrive in the order of ``seq``, so one that isn't above
+    the partition's last is a copy.  ``positions`` keeps how far each partition has been
+    read, and the latest event time in it.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, logs: tuple[str, ...], state_dir: str,
+                 max_files_per_trigger: int | None = None) -> None:
+        self.logs = logs
+        self.positions = StateTable(spark, f"{state_dir}/positions", "log string, log_partition int, last_seq long, last_ts timestamp")
+        parts = []
+        for name in logs:
+            log = read_log_stream(spark, source, name, max_files_per_trigger)
+            parts.append(log.select(F.lit(name).alias("log"), "seq", "log_partition", "ts", F.struct(*log.columns).alias(name)))
+        self.stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        self.arrived = StateTable(spark, f"{state_dir}/arrived", self.stream.schema.toDDL())
+
+    def take(self, batch: DataFrame, batch_id: int) -> list[DataFrame]:
+        """The new records of each log, one for each ``seq``."""
+        self.arrived.write(batch, batch_id)
+        known = self.positions.before(batch_id)
+        new = self.arrived.before(batch_id + 1).join(F.broadcast(known), ["log", "log_partition"], "left")  # a row for each partition
+        new = new.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+        read_to = new.groupBy("log", "log_partition").agg(F.max("seq").alias("last_seq"), F.max("ts").alias("last_ts"))
+        self.positions.write(read_to.unionByName(known).groupBy("log", "log_partition").agg(
+            F.max("last_seq").alias("last_seq"), F.max("last_ts").alias("last_ts")), batch_id)
+        return [new.where(F.col("log") == name).select(f"{name}.*").distinct() for name in self.logs]

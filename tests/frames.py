@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
@@ -41,6 +42,8 @@ def _norm_value(v, json_cols, col):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return int(ts.value // 1_000_000)
+    if isinstance(v, dt.date):
+        return int(pd.Timestamp(v).value // 1_000_000)
     if isinstance(v, float):
         if v.is_integer() and abs(v) < 2 ** 53:
             return int(v)
