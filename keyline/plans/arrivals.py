@@ -85,16 +85,15 @@ def statistics_lookups(lookups: DataFrame, running: DataFrame) -> DataFrame:
                       *[F.col(f"match.{c}").alias(c) for c in values])
 
 
-def user_company_changes(spark: SparkSession, data_dir: str, after: int = -1) -> DataFrame:
-    """What each batch changed in the left join of current users to current companies.
+def company_line_changes(users: DataFrame, companies: DataFrame, after: int = -1) -> DataFrame:
+    """What each batch later than ``after`` changed in the left join of current users to current companies.
 
     A user's line can change with the user's own record or with one of the
     company it then belongs to.  Lines are compared from change to change; a
     deleted company turns its users' lines to UNREGISTERED, and only a deleted
-    user is retracted.
+    user is retracted.  Records known from before count as batch -1.
     """
-    users = _after_each_batch(_arrived(spark, data_dir, "user_log", "user_id", "company_id", "department"))
-    companies = _after_each_batch(_arrived(spark, data_dir, "company_log", "name", "industry"))
+    users, companies = _after_each_batch(users), _after_each_batch(companies)
     moves = companies.select(F.col("record_key").alias("company_id"), F.col("batch").alias("moved"))
     by_company = (users.where(~F.col("is_delete")).join(moves, "company_id")
                   .where((F.col("moved") > F.col("batch")) & (F.col("moved") < F.coalesce("until", F.col("moved") + 1)))
@@ -112,3 +111,9 @@ def user_company_changes(spark: SparkSession, data_dir: str, after: int = -1) ->
     before = F.lag("line").over(Window.partitionBy("record_key").orderBy("batch"))
     return (lines.withColumn("before", before).where(~_same("line", "before") & (F.col("batch") > after))
             .select("batch", "record_key", "is_delete", "line"))
+
+
+def user_company_changes(spark: SparkSession, data_dir: str, after: int = -1) -> DataFrame:
+    """The changes of the left join over the whole logs, computed in one plan."""
+    return company_line_changes(_arrived(spark, data_dir, "user_log", "user_id", "company_id", "department"),
+                                _arrived(spark, data_dir, "company_log", "name", "industry"), after)

@@ -16,7 +16,7 @@ from keyline.functions import full_name, tagged_line
 from keyline.plans.consumers import DLT_META
 from keyline.plans.tables import AS_OF_MS
 from keyline.session import new_output_dir
-from keyline.streaming import activity, cleaning, jobs, serving, temperatures
+from keyline.streaming import activity, cleaning, jobs, memberships, serving, temperatures
 from keyline.streaming.runner import read_batches
 
 
@@ -170,3 +170,10 @@ def clean_user_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _folders(spark, "clean_user_log_stream")
     cleaning.run_cleaning(spark, data_dir, out, f"{out}-table", ck)
     return read_batches(spark, out).drop("batch_id")
+
+
+def table_fk_join_left_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each arrival batch changes in the maintained left join of users to companies."""
+    out, ck = _folders(spark, "table_fk_join_left_changes")
+    memberships.run_memberships(spark, data_dir, out, f"{out}-table", ck)
+    return read_batches(spark, out).drop("batch_id")

@@ -62,7 +62,7 @@ def run_cleaning(spark: SparkSession, source: str, out_dir: str, table_dir: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         new = records.take(batch, batch_id)[0].persist()
         latest = records.positions.before(batch_id + 1).agg(F.max("last_ts")).first()[0]
-        touched = {r.bucket for r in new.select(table.bucket().alias("bucket")).distinct().collect()}
+        touched = table.touched(new)
         oldest = table.lists.before(batch_id).where(F.col("lowest") < F.lit(latest) - F.expr(f"interval {RETENTION_DAYS} days"))
         touched |= {r.bucket for r in oldest.collect()}
         judged = judge_records(table.before(batch_id, touched), new, records.positions.before(batch_id)).persist()

@@ -98,16 +98,20 @@ class VersionedTable:
     table.  Folders that this object wrote are removed once the last two lists don't name them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order: str, buckets: int = 64) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order: str | None = None, buckets: int = 64) -> None:
         self.spark, self.path, self.key, self.order, self.buckets = spark, path, key, order, buckets
         self.schema = f"{schema}, bucket int"
-        # ``lowest`` is the smallest ``order`` in a folder.
+        # ``lowest`` is the smallest ``order``, a time, in a folder.
         self.lists = StateTable(spark, f"{path}/versions", "bucket int, written long, lowest timestamp")
         self.written: set[tuple[int, int]] = set()
 
     def bucket(self) -> Column:
         return F.pmod(F.hash(self.key), F.lit(self.buckets))
 
+    def touched(self, rows: DataFrame) -> set[int]:
+        """The folders that hold the keys of ``rows``: never more numbers than ``buckets``."""
+        return {r.bucket for r in rows.select(self.bucket().alias("bucket")).distinct().collect()}
+
     def _folder(self, written: int, bucket: int) -> str:
         return f"{self.path}/rows/batch_id={written}/bucket={bucket}"
 
@@ -125,10 +129,11 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, buckets: set[int], batch_id: int) -> None:
         """Replace what lies in ``buckets`` by ``rows``."""
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (rows.withColumn("bucket", self.bucket()).repartition(n, "bucket").sortWithinPartitions("bucket", self.key)
+        # Adaptive execution splits a folder that is large for one task, such as that of a key with many rows.
+        (rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket").sortWithinPartitions("bucket", self.key)
          .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/rows/batch_id={batch_id}"))
-        lowest = rows.groupBy(self.bucket().alias("bucket")).agg(F.min(self.order).alias("lowest")).select(
+        lowest = rows.groupBy(self.bucket().alias("bucket")).agg(
+            F.min(self.order if self.order else F.lit(None).cast("timestamp")).alias("lowest")).select(
             "bucket", F.lit(batch_id).cast("long").alias("written"), "lowest")
         old = self.lists.before(batch_id)
         self.lists.write(old.where(~F.col("bucket").isin(buckets)).unionByName(lowest).coalesce(1), batch_id)

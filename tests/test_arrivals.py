@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyline.plans import arrivals, stats, streams
 from keyline.sources.logs import read_log
-from keyline.streaming import serving
+from keyline.streaming import memberships, serving
 from keyline.streaming.runner import read_batches
 from keyline.streaming.state import PublishedTable
 from tests.frames import diff, same_rows, spark_rows
@@ -75,7 +75,8 @@ def test_the_last_batch_is_answered_from_the_whole_statistics(spark, data_root):
             assert r.last_updated_at == whole[r.company_id].last_updated_at
 
 
-@pytest.mark.parametrize("run, query", [(serving.run_statistics, streams.company_stats_serving),
+@pytest.mark.parametrize("run, query", [(memberships.run_memberships, arrivals.user_company_changes),
+                                        (serving.run_statistics, streams.company_stats_serving),
                                         (serving.run_company_lookups, streams.global_company_lookup_stream)])
 def test_tables_continue_from_what_they_hold(spark, data_root, scratch, run, query):
     data, start = f"{data_root}/odd", 0
