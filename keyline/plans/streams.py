@@ -16,7 +16,7 @@ from keyline.functions import full_name, tagged_line
 from keyline.plans.consumers import DLT_META
 from keyline.plans.tables import AS_OF_MS
 from keyline.session import new_output_dir
-from keyline.streaming import activity, cleaning, jobs, memberships, serving, temperatures
+from keyline.streaming import activity, cleaning, enrichment, jobs, memberships, serving, temperatures
 from keyline.streaming.runner import read_batches
 
 
@@ -177,3 +177,10 @@ def table_fk_join_left_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _folders(spark, "table_fk_join_left_changes")
     memberships.run_memberships(spark, data_dir, out, f"{out}-table", ck)
     return read_batches(spark, out).drop("batch_id")
+
+
+def user_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User records with their company as known on arrival (inner and left) and as of their own time, from one stream."""
+    out, ck = _folders(spark, "user_enrichment_stream")
+    enrichment.run_enrichment(spark, data_dir, out, f"{out}-table", ck)
+    return enrichment.enriched_users(spark, out)
