@@ -9,9 +9,9 @@ from keyline import schemas
 from keyline.functions.hashing import kafka_partition
 from keyline.functions.time import utc_day, utc_hour
 from keyline.operators import routing
-from keyline.operators.ordered import prefix_aggregate
+from keyline.operators.ordered import prefix_aggregate, tasks_for
 from keyline.session import new_output_dir
-from keyline.sources import distinct_records, read_log, read_table
+from keyline.sources import read_log, read_table
 from keyline.sources.requests import COMPANY_REQUEST, USER_REQUEST, bind_requests
 from keyline.sources.sinks import write_and_read, write_batches, write_table
 from keyline.streaming.runner import batch_ids, declare_output
@@ -192,14 +192,14 @@ def atomic_batch_write(spark: SparkSession, data_dir: str) -> DataFrame:
     with exactly one row per record.
     """
     log = read_log(spark, data_dir, "reading_log")
-    hour = utc_hour(F.col("ts")).alias("batch_hour")
-    batches = distinct_records(log).withColumn("batch_hour", hour)
+    tasks = tasks_for(log)
+    batches = log.withColumn("batch_hour", utc_hour(F.col("ts")))
     path = new_output_dir(spark, "reading_batches")
-    write_batches(batches, path, ["log_partition", "batch_hour"])
-    repeated = (log.groupBy("seq", "log_partition", hour).count().where(F.col("count") > 1)
-                   .select("log_partition", "batch_hour").distinct())
+    write_batches(batches, path, ["log_partition", "batch_hour"], tasks=tasks)
+    repeated = (batches.groupBy("seq", "log_partition", "batch_hour").count().where(F.col("count") > 1)
+                .select("log_partition", "batch_hour").distinct())
     again = batches.join(repeated, ["log_partition", "batch_hour"], "left_semi")
-    write_batches(again, path, ["log_partition", "batch_hour"])
+    write_batches(again, path, ["log_partition", "batch_hour"], tasks=tasks)
     return spark.read.parquet(path).select(*schemas.READING_LOG_COLUMNS)
 
 
