@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.operators.ordered import prefix_aggregate
-
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 
@@ -30,16 +28,6 @@ def tumbling(df: DataFrame, time_ms: str, size_ms: int) -> DataFrame:
     return df.withColumn("window_start", start).withColumn("window_end", start + F.lit(size_ms))
 
 
-def hopping(df: DataFrame, time_ms: str, size_ms: int, advance_ms: int) -> DataFrame:
-    """One row per (row, window) for windows [k*advance, k*advance + size) holding the row."""
-    n = -(-size_ms // advance_ms)
-    last = _floor_to(F.col(time_ms), advance_ms)
-    out = df.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    out = out.withColumn("window_start", last - F.col("_k") * F.lit(advance_ms)).drop("_k")
-    out = out.withColumn("window_end", F.col("window_start") + F.lit(size_ms))
-    return out.where(F.col("window_end") > F.col(time_ms))
-
-
 def window_means(df: DataFrame, key: str, value: str) -> DataFrame:
     """Sum, count and mean of ``value`` per key and window."""
     return (df.groupBy(key, "window_start", "window_end")
@@ -105,50 +93,46 @@ def session_means(df: DataFrame, key: str, time_ms: str, value: str, gap_ms: int
                      F.col("session_start").alias("window_start"), "window_end"))
 
 
-def sliding_means(df: DataFrame, key: str, time_ms: str, value: str, size_ms: int,
-                  bucket_ms: int = HOUR_MS, order: str | None = "seq") -> DataFrame:
-    """Data-driven windows [s, s + size], both ends inclusive.
+def _in_blocks(df: DataFrame, key: str, times: list[Column], width: int, tasks: int | None, distinct: bool) -> DataFrame:
+    """Each row once in every block ``_b`` of its key that holds one of ``times``; whole blocks lie in one task."""
+    rows = df.withColumn("_b", F.explode(F.array_distinct(F.array(*[_bucket(t, width) for t in times]))))
+    rows = rows.repartition(tasks, key, "_b") if tasks else rows.repartition(key, "_b")
+    return rows.distinct() if distinct else rows
+
 
-    A row at t opens [t - size, t] (start clamped at 0) and, if some row
-    falls in it, [t + 1, t + 1 + size].  Each distinct non-empty window is
-    aggregated over the key's rows inside it.
+def _means(sums: DataFrame, key: str) -> DataFrame:
+    return sums.select(key, F.col("total").cast("double").alias("total_temp"), F.col("n").alias("count"),
+                       (F.col("total") / F.col("n")).alias("average_temp"), "window_start", "window_end")
+
+
+def hopping_means(df: DataFrame, key: str, time_ms: str, value: str, size_ms: int, advance_ms: int, tasks: int | None = None,
+                  clock: str | None = None, grace_ms: int = 0, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Sum, count and mean per key and window [k*advance, k*advance + size); equal rows count once.
+
+    A bucket gets all rows of the windows that start in it, so rows move once, and each
+    of the ``tasks`` only adds up its own.  ``clock`` and ``grace_ms`` are those of ``hopping_sums``.
     """
-    if bucket_ms <= size_ms:
-        raise ValueError("bucket width must exceed the window size")
-    t = F.col(time_ms)
-    rows = (df.select(key, t.alias("_t"), F.col(value).alias("_v"),
-                      (F.col(order) if order else F.lit(None).cast("long")).alias("_o"))
-              .withColumn("_kind", F.lit(1)))
-    anchors = (rows.select(key, F.explode(F.array(F.greatest(F.col("_t") - F.lit(size_ms), F.lit(0)),
-                                                  F.col("_t") + 1)).alias("_t"),
-                           F.lit(None).cast(rows.schema["_v"].dataType).alias("_v"),
-                           F.lit(None).cast("long").alias("_o"))
-                     .withColumn("_kind", F.lit(0)))
-    rows = rows.withColumn("_b", _bucket(F.col("_t"), bucket_ms))
-    # A window starting in bucket b may reach up to size into bucket b + 1.
-    edge = (rows.where(F.col("_t") - F.col("_b") * F.lit(bucket_ms) < F.lit(size_ms))
-                .withColumn("_b", F.col("_b") - 1).withColumn("_kind", F.lit(2)))
-    anchors = anchors.withColumn("_b", _bucket(F.col("_t"), bucket_ms))
-    allrows = rows.unionByName(edge).unionByName(anchors)
-    part = [key, "_b"]
-    if order:
-        # Keep one copy of each repeated delivery; anchors are not touched.
-        allrows = (allrows.withColumn("_copy", F.when(F.col("_kind") > 0, F.row_number().over(
-                       Window.partitionBy(*part, "_kind", "_o").orderBy("_t"))).otherwise(F.lit(1)))
-                          .where(F.col("_copy") == 1).drop("_copy"))
-    frame = Window.partitionBy(*part).orderBy("_t").rangeBetween(0, size_ms)
-    agg = (allrows.withColumn("total_temp", F.sum("_v").over(frame).cast("double"))
-                  .withColumn("count", F.count("_v").over(frame)))
-    found = agg.where((F.col("_kind") == 0) & (F.col("count") > 0))
-    first = Window.partitionBy(*part, "_t").orderBy("_t")
-    found = found.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
-    return found.select(key, "total_temp", "count",
-                        (F.col("total_temp") / F.col("count")).alias("average_temp"),
-                        F.col("_t").alias("window_start"),
-                        (F.col("_t") + F.lit(size_ms)).alias("window_end"))
-
-
-def hopping_sums(df: DataFrame, key: str, time_ms: str, values: dict[str, Column], size_ms: int, advance_ms: int,
+    if bucket_ms < size_ms:
+        raise ValueError("bucket width must be at least the window size")
+    pane = _floor_to(F.col(time_ms), advance_ms)
+    rows = _in_blocks(df, key, [pane - F.lit(size_ms - advance_ms), pane], bucket_ms, tasks, distinct=True)
+    sums = hopping_sums(rows, [key, "_b"], time_ms, {"total": F.col(value), "n": F.lit(1)}, size_ms, advance_ms, clock, grace_ms)
+    return _means(sums.where(_bucket(F.col("window_start"), bucket_ms) == F.col("_b")), key)
+
+
+def sliding_means(df: DataFrame, key: str, time_ms: str, value: str, size_ms: int, bucket_ms: int = HOUR_MS,
+                  order: str | None = "seq", tasks: int | None = None, clock: str | None = None, grace_ms: int = 0) -> DataFrame:
+    """Sum, count and mean of a whole-numbered ``value`` over the windows of ``sliding_sums``.
+
+    With ``order`` given, rows repeating it are copies and only one is kept (in the same pass).
+    """
+    rows = df.select(key, time_ms, value, *[c for c in (order, clock) if c])
+    sums = sliding_sums(rows, key, time_ms, {"total": F.col(value), "n": F.lit(1)}, size_ms, clock, grace_ms, bucket_ms, tasks,
+                        distinct=order is not None)
+    return _means(sums, key)
+
+
+def hopping_sums(df: DataFrame, key: str | list[str], time_ms: str, values: dict[str, Column], size_ms: int, advance_ms: int,
                  clock: str | None = None, grace_ms: int = 0) -> DataFrame:
     """Sums of ``values`` per key and window [k*advance, k*advance + size), added up in panes.
 
@@ -160,19 +144,21 @@ def hopping_sums(df: DataFrame, key: str, time_ms: str, values: dict[str, Column
     """
     if size_ms % advance_ms:
         raise ValueError("the window size must be a multiple of the advance")
+    keys = [key] if isinstance(key, str) else key
     pane, n = _floor_to(F.col(time_ms), advance_ms), size_ms // advance_ms
     # The latest window starts with the pane; of the earlier ones the row misses those closed by its clock.
     open_for = F.ceil((pane + F.lit(size_ms + grace_ms) - F.col(clock)) / F.lit(advance_ms)) if clock else F.lit(n)
-    panes = df.groupBy(key, pane.alias("_pane"), F.least(open_for, F.lit(n)).cast("int").alias("_open")).agg(
+    panes = df.groupBy(*keys, pane.alias("_pane"), F.least(open_for, F.lit(n)).cast("int").alias("_open")).agg(
         *[F.sum(v).alias(name) for name, v in values.items()]).where("_open > 0")
     shared = panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_open") - 1)))
     start = F.col("_pane") - F.col("_k") * F.lit(advance_ms)
-    return (shared.groupBy(key, start.alias("window_start")).agg(*[F.sum(name).alias(name) for name in values])
+    return (shared.groupBy(*keys, start.alias("window_start")).agg(*[F.sum(name).alias(name) for name in values])
             .withColumn("window_end", F.col("window_start") + F.lit(size_ms)))
 
 
 def sliding_sums(df: DataFrame, key: str, time_ms: str, values: dict[str, Column], size_ms: int,
-                 clock: str | None = None, grace_ms: int = 0, block_ms: int = HOUR_MS) -> DataFrame:
+                 clock: str | None = None, grace_ms: int = 0, block_ms: int = HOUR_MS, tasks: int | None = None,
+                 distinct: bool = False) -> DataFrame:
     """Sums of ``values`` per key over data-driven windows [s, s + size], both ends inclusive.
 
     A row at t opens [t - size, t] (start clamped at 0) and [t + 1, t + 1 + size].
@@ -180,10 +166,16 @@ def sliding_sums(df: DataFrame, key: str, time_ms: str, values: dict[str, Column
     ``grace_ms`` isn't before its clock.  So each row counts for one range of window
     starts: its values are added where the range begins and taken off after its
     end, and one running sum answers all windows, however many rows they share.
+    The sum starts anew in each block of ``block_ms``, with copies of the rows whose
+    range reaches into it; ``tasks`` share the blocks, and with ``distinct`` equal rows count once.
     ``opened`` sums the values of the rows that open the window, as a struct.  Windows
     without a row are left out; ``values`` are whole numbers, so that sums stay exact.
     """
+    if block_ms <= size_ms:
+        raise ValueError("block width must exceed the window size")
     t, late = F.col(time_ms), (F.col(clock) - F.lit(size_ms + grace_ms)) if clock else F.lit(None).cast("long")
+    begin = F.col("_b") * F.lit(block_ms)
+    end = begin + F.lit(block_ms)
 
     def event(at: Column, sign: int, when: Column) -> Column:
         opens = [F.lit(None).cast("long") if sign else v.cast("long") for v in values.values()]
@@ -191,13 +183,16 @@ def sliding_sums(df: DataFrame, key: str, time_ms: str, values: dict[str, Column
             at.alias("at"), F.lit(sign).alias("_rows"), *[(v * F.lit(sign)).cast("long").alias(f"_{n}") for n, v in values.items()],
             F.lit(sign == 0).alias("_opens"), *[v.alias(f"_by_{n}") for n, v in zip(values, opens)]))
 
-    first, counts = F.greatest(t - F.lit(size_ms), late), F.coalesce(late <= t, F.lit(True))
+    first = F.greatest(t - F.lit(size_ms), late)
+    counts = F.coalesce(late <= t, F.lit(True)) & (first < end) & (t >= begin)
     starts = [F.greatest(t - F.lit(size_ms), F.lit(0)), t + F.lit(1)]
-    events = F.array(event(first, 1, counts), event(t + F.lit(1), -1, counts),
-                     *[event(s, 0, F.coalesce(s >= late, F.lit(True))) for s in starts])
-    rows = df.select(key, F.explode(F.array_compact(events)).alias("e")).select(key, "e.*")
-    running = prefix_aggregate(rows, [key], "at", {"_n": F.col("_rows"), **{name: F.col(f"_{name}") for name in values}},
-                               width=block_ms)
+    events = F.array(event(F.greatest(first, begin), 1, counts), event(t + F.lit(1), -1, counts & (t + F.lit(1) < end)),
+                     *[event(s, 0, F.coalesce(s >= late, F.lit(True)) & (s >= begin) & (s < end)) for s in starts])
+    rows = _in_blocks(df, key, [t - F.lit(size_ms), t, *starts], block_ms, tasks, distinct)
+    rows = rows.select(key, "_b", F.explode(F.array_compact(events)).alias("e")).select(key, "_b", "e.*")
+    so_far = Window.partitionBy(key, "_b").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    running = rows.select(key, "_b", "at", "_opens", *[f"_by_{name}" for name in values], F.sum("_rows").over(so_far).alias("_n"),
+                          *[F.sum(f"_{name}").over(so_far).alias(name) for name in values])
     opened = F.struct(*[F.sum(f"_by_{name}").alias(name) for name in values]).alias("opened")
-    return (running.where("_opens and _n > 0").groupBy(key, F.col("at").alias("window_start"), *values).agg(opened)
+    return (running.where("_opens and _n > 0").groupBy(key, "_b", F.col("at").alias("window_start"), *values).agg(opened).drop("_b")
             .withColumn("window_end", F.col("window_start") + F.lit(size_ms)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keyline.functions import epoch_ms
 from keyline.operators import windows
 from keyline.operators.aggregates import mean_parts, merge_means
-from keyline.operators.ordered import partition_clock
+from keyline.operators.ordered import partition_clock, tasks_for
 from keyline.session import checkpoint_root
 from keyline.sources import distinct_records, read_log
 
@@ -41,8 +41,8 @@ def tumbling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hopping_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute windows advancing every two minutes per sensor."""
-    r = windows.hopping(readings(spark, data_dir), "t", HOP_SIZE_MS, HOP_ADVANCE_MS)
-    return windows.window_means(r, "sensor_id", "temp")
+    r = readings(spark, data_dir, dedupe=False)
+    return windows.hopping_means(r, "sensor_id", "t", "temp", HOP_SIZE_MS, HOP_ADVANCE_MS, tasks=tasks_for(r))
 
 
 def session_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +65,10 @@ def sensor_temp_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("average").alias("average_temp"))
 
 
-def clocked_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clocked_readings(spark: SparkSession, data_dir: str, tasks: int | None = None) -> DataFrame:
     """Readings (one per record) with the clock of their log partition on arrival."""
     r = readings(spark, data_dir, dedupe=False)
-    return partition_clock(r, F.col("t"), by=["log_partition"], order="seq", dedupe=True)
+    return partition_clock(r, F.col("t"), by=["log_partition"], order="seq", dedupe=True, tasks=tasks)
 
 
 def late_readings(spark: SparkSession, data_dir: str, grace_ms: int = GRACE_MS) -> DataFrame:
@@ -88,9 +88,9 @@ def tumbling_avg_on_time(spark: SparkSession, data_dir: str, grace_ms: int = GRA
 
 def hopping_avg_on_time(spark: SparkSession, data_dir: str, grace_ms: int = GRACE_MS) -> DataFrame:
     """Hopping windows; a reading counts only in windows still open when it arrived."""
-    r = windows.hopping(clocked_readings(spark, data_dir), "t", HOP_SIZE_MS, HOP_ADVANCE_MS)
-    return windows.window_means(r.where(F.col("window_end") + F.lit(grace_ms) > F.col("clock")),
-                                "sensor_id", "temp")
+    tasks = tasks_for(readings(spark, data_dir, dedupe=False))
+    return windows.hopping_means(clocked_readings(spark, data_dir, tasks), "sensor_id", "t", "temp", HOP_SIZE_MS, HOP_ADVANCE_MS,
+                                 tasks, "clock", grace_ms)
 
 
 _MEANS = """CAST(sum(temp) AS DOUBLE) AS total_temp, count(*) AS count,
