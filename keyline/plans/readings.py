@@ -54,7 +54,7 @@ def session_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-driven five-minute windows per sensor, both ends inclusive."""
     r = readings(spark, data_dir, dedupe=False)
-    return windows.sliding_means(r, "sensor_id", "t", "temp", SLIDE_MS, order="seq")
+    return windows.sliding_means(r, "sensor_id", "t", "temp", SLIDE_MS, order="seq", tasks=tasks_for(r))
 
 
 def sensor_temp_totals(spark: SparkSession, data_dir: str) -> DataFrame:
