@@ -188,42 +188,13 @@ def sliding_avg_on_time(spark: SparkSession, data_dir: str, grace_ms: int = GRAC
     """Sliding windows where a reading counts only if the window was still open on arrival.
 
     A window [s, s + size] is closed for a reading x when its end plus grace
-    is before x's partition clock on arrival.  Sums over all readings come
-    from the ordinary sliding windows; then only readings whose clock is
-    already past their own time plus grace can be late for any window, and
-    those few are joined to the windows holding them (a band join on time
-    buckets) and subtracted.  Windows left without readings are dropped, and so
-    are those that only ignored readings opened.
+    is before x's partition clock on arrival.  So x counts for one range of window
+    starts, and a running sum over them answers every window.  Windows left without
+    readings are dropped, and so are those that only ignored readings opened.
     """
-    from keyline.operators.joins import interval_pairs
-    base = windows.sliding_means(readings(spark, data_dir, dedupe=False), "sensor_id", "t",
-                                 "temp", SLIDE_MS, order="seq")
-    # The window sums feed both the band join and the final subtraction;
-    # a reliable checkpoint (in the shared checkpoint folder) computes them once.
-    checkpoint_root(spark)
-    base = base.checkpoint(eager=True)
-    r = clocked_readings(spark, data_dir)
-    maybe_late = r.where(F.col("clock") > F.col("t") + F.lit(grace_ms)).select(
-        "sensor_id", "t", "temp", "clock")
-    starts = base.select("sensor_id", F.col("window_start").alias("t"))
-    pairs = interval_pairs(starts, maybe_late, "sensor_id", "t", 0, SLIDE_MS)
-    late = pairs.where(F.col("l_t") + F.lit(SLIDE_MS + grace_ms) < F.col("r_clock"))
-    corrections = late.groupBy(F.col("l_sensor_id").alias("sensor_id"),
-                               F.col("l_t").alias("window_start")).agg(
-        F.sum("r_temp").cast("double").alias("_late_total"), F.count(F.lit(1)).alias("_late_count"))
-    out = base.join(corrections, ["sensor_id", "window_start"], "left")
-    out = out.select(
-        "sensor_id",
-        (F.col("total_temp") - F.coalesce(F.col("_late_total"), F.lit(0.0))).alias("total_temp"),
-        (F.col("count") - F.coalesce(F.col("_late_count"), F.lit(0))).alias("count"),
-        "window_start", "window_end").where(F.col("count") > 0)
-    starts_of = F.array(F.greatest(F.col("t") - F.lit(SLIDE_MS), F.lit(0)), F.col("t") + 1)
-    opened = (r.select("sensor_id", "clock", F.explode(starts_of).alias("window_start"))
-               .where(F.col("window_start") + F.lit(SLIDE_MS + grace_ms) >= F.col("clock")))
-    out = out.join(opened, ["sensor_id", "window_start"], "left_semi")
-    return out.select("sensor_id", "total_temp", "count",
-                      (F.col("total_temp") / F.col("count")).alias("average_temp"),
-                      "window_start", "window_end")
+    tasks = tasks_for(readings(spark, data_dir, dedupe=False))
+    return windows.sliding_means(clocked_readings(spark, data_dir, tasks), "sensor_id", "t", "temp", SLIDE_MS, order=None,
+                                 tasks=tasks, clock="clock", grace_ms=grace_ms)
 
 
 _SLIDING_PAIRS = f"""
