@@ -8,16 +8,16 @@ stream time at its arrival.
 
 Arrival-order sessions are subsets of the final sessions (computed over all
 readings in time order): a session only grows by merging, and ignoring a
-reading can only split one.  So every final session is replayed on its own,
-in ``applyInPandas`` groups of whole sessions, hashed on (sensor, session
-start) into a few buckets per shuffle partition: a hot sensor's sessions are
-spread over many tasks, all readings a decision depends on are in the same
-group, and groups are few enough that per-group overhead stays small.
+reading can only split one.  So every final session is replayed on its own: a
+hot sensor's sessions are spread over many tasks.  Spark sorts each task's readings by session and arrival,
+and the replay reads them as a stream.  It holds the sessions open within the
+current final session, never its readings, however many these are.
 """
 
 from __future__ import annotations
 
 import bisect
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyline.operators.ordered import tasks_for
 from keyline.operators.windows import HOUR_MS, session_starts
 
 CHANGE_SCHEMA = T.StructType([
@@ -35,104 +36,91 @@ CHANGE_SCHEMA = T.StructType([
 ])
 
 
-def _replay(pdf: pd.DataFrame, gap_ms: int, grace_ms: int | None, emit_changes: bool) -> pd.DataFrame:
-    """Replay the readings of any number of sensors in arrival order.
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields])
+    return frame.astype({"change_no": np.int32, "window_start": np.int64, "window_end": np.int64,
+                         "total_temp": np.float64, "count": np.int64})
+
+
+def _replay(frames: Iterator[pd.DataFrame], gap_ms: int, grace_ms: int | None, emit_changes: bool) -> Iterator[pd.DataFrame]:
+    """Replay readings that come by final session (``whole``) and in arrival order.
 
     Rows may also be sessions found earlier: they reach from ``t`` to ``end``, hold
     ``n`` readings, come first (no ``seq``) and are never ignored (no ``clock``).
     """
-    pdf = pdf.sort_values(["sensor_id", "seq"], kind="stable", na_position="first")
-    open_sessions: dict[str, tuple[list[int], dict[int, list]]] = {}
-    out = []
-    sensors = pdf["sensor_id"].to_numpy()
-    ts = pdf["t"].to_numpy()
-    temps = pdf["temp"].to_numpy()
-    seqs = pdf["seq"].fillna(-1).to_numpy()
-    ends = pdf["end"].to_numpy() if "end" in pdf else ts
-    ns = pdf["n"].to_numpy() if "n" in pdf else np.ones(len(pdf), np.int64)
-    clocks = pdf["clock"].fillna(np.iinfo(np.int64).min).to_numpy() if grace_ms is not None else None
-    for i in range(len(pdf)):
-        sensor, t, end, temp, seq = sensors[i], int(ts[i]), int(ends[i]), float(temps[i]), int(seqs[i])
-        # Per sensor: session starts (sorted) and sessions by start.
-        starts, sessions = open_sessions.setdefault(sensor, ([], {}))
-        touched = []
-        # Sessions are disjoint and sorted by start; those touching t start at
-        # most one gap after t and end at most one gap before it.
-        j = bisect.bisect_right(starts, end + gap_ms) - 1
-        while j >= 0:
-            s = sessions[starts[j]]
-            if s[1] >= t - gap_ms:
-                touched.append(s)
+    current, starts, sessions = None, [], {}  # of the current final session: starts (sorted) and sessions by start
+    for pdf in frames:
+        out = []
+        ts = pdf["t"].tolist()
+        ends = pdf["end"].tolist() if "end" in pdf else ts
+        ns = pdf["n"].tolist() if "n" in pdf else [1] * len(pdf)
+        clocks = pdf["clock"].fillna(np.iinfo(np.int64).min).tolist() if grace_ms is not None else ts
+        seqs = pdf["seq"].fillna(-1).astype(np.int64).tolist()
+        for sensor, whole, seq, t, end, temp, size, clock in zip(
+                pdf["sensor_id"].tolist(), pdf["whole"].tolist(), seqs, ts, ends, pdf["temp"].tolist(), ns, clocks):
+            if (sensor, whole) != current:
+                if not emit_changes:
+                    out += [(current[0], None, 0, False, *s) for s in sessions.values()]
+                current, starts, sessions = (sensor, whole), [], {}
+            touched = []
+            # Sessions are disjoint and sorted by start; those touching t start at
+            # most one gap after t and end at most one gap before it.
+            j = bisect.bisect_right(starts, end + gap_ms) - 1
+            while j >= 0 and sessions[starts[j]][1] >= t - gap_ms:
+                touched.append(sessions[starts[j]])
                 j -= 1
-            else:
-                break
-        m_start = min([t] + [s[0] for s in touched])
-        m_end = max([end] + [s[1] for s in touched])
-        if clocks is not None and m_end + gap_ms + grace_ms < int(clocks[i]):
-            continue
-        total = temp + sum(s[2] for s in touched)
-        count = int(ns[i]) + sum(s[3] for s in touched)
-        n = 0
-        for s in touched:
-            starts.remove(s[0])
-            del sessions[s[0]]
+            m_start = min([t] + [s[0] for s in touched])
+            m_end = max([end] + [s[1] for s in touched])
+            if grace_ms is not None and m_end + gap_ms + grace_ms < clock:
+                continue
+            merged = (m_start, m_end, temp + sum(s[2] for s in touched), size + sum(s[3] for s in touched))
+            # The touched sessions are neighbours: one slice of the starts gives way to the merged one.
+            starts[j + 1:j + 1 + len(touched)] = [m_start]
+            for n, s in enumerate(touched):
+                del sessions[s[0]]
+                if emit_changes:
+                    out.append((sensor, seq, n, True, *s))
+            sessions[m_start] = merged
             if emit_changes:
-                out.append((sensor, seq, n, True, s[0], s[1], s[2], s[3]))
-                n += 1
-        bisect.insort(starts, m_start)
-        sessions[m_start] = [m_start, m_end, total, count]
-        if emit_changes:
-            out.append((sensor, seq, n, False, m_start, m_end, total, count))
+                out.append((sensor, seq, len(touched), False, *merged))
+        yield _frame(out)
     if not emit_changes:
-        out = [(sensor, None, 0, False, s[0], s[1], s[2], s[3])
-               for sensor, (_, sessions) in open_sessions.items() for s in sessions.values()]
-    cols = [f.name for f in CHANGE_SCHEMA.fields]
-    frame = pd.DataFrame(out, columns=cols)
-    return frame.astype({"change_no": np.int32, "window_start": np.int64, "window_end": np.int64,
-                         "total_temp": np.float64, "count": np.int64})
+        yield _frame([(current[0], None, 0, False, *s) for s in sessions.values()])
+
+
+def _replayed(rows: DataFrame, tasks: int, gap_ms: int, grace_ms: int | None, emit_changes: bool) -> DataFrame:
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _replay(frames, gap_ms, grace_ms, emit_changes)
 
+    # A fixed partition count keeps adaptive execution from merging the small
+    # shuffle into a few partitions, which would run the Python replay serially.
+    dealt = rows.repartition(tasks, "sensor_id", "whole").sortWithinPartitions("sensor_id", "whole", F.asc_nulls_first("seq"), "t")
+    return dealt.mapInPandas(run, schema=CHANGE_SCHEMA)
 
-def replay_merged(rows: DataFrame, groups: int, gap_ms: int, grace_ms: int) -> DataFrame:
+
+def replay_merged(rows: DataFrame, tasks: int, gap_ms: int, grace_ms: int) -> DataFrame:
     """On-time sessions of readings that follow sessions found earlier, as sums ``total`` and ``n``.
 
     ``merged`` is where the session would start if no reading were ignored; rows with
-    the same one are replayed in the same one of ``groups``.
+    the same one are replayed together, by one of ``tasks``.
     """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _replay(pdf, gap_ms, grace_ms, False)
-
-    # As below, a fixed partition count keeps the replay from running serially.
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.withColumn("_group", F.pmod(F.hash("sensor_id", "merged"), F.lit(groups))).repartition(n, "_group")
-    out = dealt.groupBy("_group").applyInPandas(run, schema=CHANGE_SCHEMA)
+    out = _replayed(rows.withColumnRenamed("merged", "whole"), tasks, gap_ms, grace_ms, False)
     return out.select("sensor_id", "window_start", "window_end", F.col("total_temp").cast("long").alias("total"),
                       F.col("count").alias("n"))
 
 
 def replay_sessions(readings: DataFrame, gap_ms: int, grace_ms: int | None = None,
                     emit_changes: bool = True, key: str = "sensor_id", time_ms: str = "t",
-                    bucket_ms: int = HOUR_MS, group_rows: int = 100_000) -> DataFrame:
+                    bucket_ms: int = HOUR_MS, tasks: int | None = None) -> DataFrame:
     """Session change events (``emit_changes``) or final on-time sessions.
 
     ``readings`` holds one row per record with ``seq``, ``key``, ``time_ms``,
-    ``temp`` and, when ``grace_ms`` is given, the arrival ``clock``.  Sessions
-    are replayed in groups of about ``group_rows`` readings at any input size.
+    ``temp`` and, when ``grace_ms`` is given, the arrival ``clock``.  The sessions
+    are dealt to ``tasks``, by default as many as suit the number of readings.
     """
     final = session_starts(readings, key, time_ms, gap_ms, bucket_ms, order=None)
-    cols = ["seq", key, time_ms, "temp", "session_start"] + (["clock"] if grace_ms is not None else [])
-    final = final.select(*cols).withColumnRenamed(key, "sensor_id").withColumnRenamed(time_ms, "t")
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Whole final sessions are in this group, so its replay is exact.
-        return _replay(pdf, gap_ms, grace_ms, emit_changes)
-
-    # A fixed partition count keeps adaptive execution from merging the small
-    # shuffle into a few partitions, which would run the Python replay serially.
-    n = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(8 * n, readings.count() // group_rows + 1)
-    final = final.withColumn(
-        "_group", F.pmod(F.hash("sensor_id", "session_start"), F.lit(groups)))
-    final = final.repartition(n, "_group")
-    out = final.groupBy("_group").applyInPandas(run, schema=CHANGE_SCHEMA)
+    final = final.select("seq", F.col(key).alias("sensor_id"), F.col(time_ms).alias("t"), "temp",
+                         F.col("session_start").alias("whole"), *(["clock"] if grace_ms is not None else []))
+    out = _replayed(final, tasks or tasks_for(readings), gap_ms, grace_ms, emit_changes)
     out = out.withColumn("average_temp", F.col("total_temp") / F.col("count"))
     return out.withColumnRenamed("sensor_id", key)

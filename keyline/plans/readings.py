@@ -13,7 +13,6 @@ from keyline.functions import epoch_ms
 from keyline.operators import windows
 from keyline.operators.aggregates import mean_parts, merge_means
 from keyline.operators.ordered import partition_clock, tasks_for
-from keyline.session import checkpoint_root
 from keyline.sources import distinct_records, read_log
 
 TUMBLE_MS = 5 * windows.MINUTE_MS
@@ -164,8 +163,8 @@ def session_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     winning gives the final sessions.
     """
     from keyline.operators.session_replay import replay_sessions
-    r = readings(spark, data_dir)
-    out = replay_sessions(r, SESSION_GAP_MS, grace_ms=None, emit_changes=True)
+    tasks = tasks_for(readings(spark, data_dir, dedupe=False))
+    out = replay_sessions(readings(spark, data_dir), SESSION_GAP_MS, grace_ms=None, emit_changes=True, tasks=tasks)
     return out.select("sensor_id", "seq", "change_no", "is_delete", "window_start", "window_end",
                       "total_temp", "count", "average_temp")
 
@@ -178,8 +177,9 @@ def session_avg_on_time(spark: SparkSession, data_dir: str, grace_ms: int = GRAC
     clock on arrival.
     """
     from keyline.operators.session_replay import replay_sessions
-    r = clocked_readings(spark, data_dir)
-    out = replay_sessions(r, SESSION_GAP_MS, grace_ms=grace_ms, emit_changes=False)
+    tasks = tasks_for(readings(spark, data_dir, dedupe=False))
+    r = clocked_readings(spark, data_dir, tasks)
+    out = replay_sessions(r, SESSION_GAP_MS, grace_ms=grace_ms, emit_changes=False, tasks=tasks)
     return out.select(*[c for c in ["sensor_id", "total_temp", "count", "average_temp",
                                     "window_start", "window_end"]])
 

@@ -24,7 +24,7 @@ from keyline import schemas
 from keyline.functions import epoch_ms
 from keyline.operators import windows
 from keyline.operators.changelog import latest_per_key
-from keyline.operators.ordered import partition_clock
+from keyline.operators.ordered import partition_clock, tasks_for
 from keyline.operators.session_replay import replay_merged
 from keyline.plans.readings import GRACE_MS, HOP_ADVANCE_MS, HOP_SIZE_MS, SESSION_GAP_MS, SLIDE_MS, TUMBLE_MS
 from keyline.sources.logs import read_log_stream
@@ -34,7 +34,6 @@ from keyline.streaming.state import StateTable
 
 TUMBLING, HOPPING, SESSION, SLIDING = OUTPUTS = [
     f"{kind}-temp-output" for kind in ("tumbling", "hopping", "session", "sliding")]
-REPLAYED_TOGETHER = 100_000
 PUBLISHED = ("sensor_id string, total_temp double, count long, average_temp double, window_start long, window_end long, "
              "is_delete boolean")
 ARRIVED = "seq long, log_partition int, sensor_id string, t long, temp int"
@@ -76,13 +75,12 @@ def changed_sessions(both: DataFrame, starts: DataFrame, gap_ms: int = SESSION_G
     suspects = both.where("replayed")
     readings = starts.join(suspects.where("not old").select("sensor_id", F.col("window_start").alias("session_start"), "merged"),
                            ["sensor_id", "session_start"])
-    groups = int(starts.sparkSession.conf.get("spark.sql.shuffle.partitions")) + starts.count() // REPLAYED_TOGETHER
     replayed = replay_merged(
         suspects.where("old").select("sensor_id", "merged", F.lit(None).cast("long").alias("seq"), F.col("window_start").alias("t"),
                                      F.col("window_end").alias("end"), F.col("total").alias("temp"), "n",
                                      F.lit(None).cast("long").alias("clock"))
         .unionByName(readings.select("sensor_id", "merged", "seq", "t", F.col("t").alias("end"), F.col("temp").cast("long").alias("temp"),
-                                     F.lit(1).cast("long").alias("n"), "clock")), groups, gap_ms, grace_ms)
+                                     F.lit(1).cast("long").alias("n"), "clock")), tasks_for(starts), gap_ms, grace_ms)
     after = merged.unionByName(replayed.select(merged.columns)).withColumn("now", F.lit(True))
     gone = both.where("old").select(*merged.columns).withColumn("now", F.lit(False))
     key = ["sensor_id", "window_start"]
