@@ -5,9 +5,10 @@ two parts occur at all, l and r: a * a / (l * r) at its weakest cut.
 
 Word pairs are counted first.  They bound what can grow from them: a triple x y z
 occurs at most as often as x y and y z, so it scores at most f(x y) / f(x), and at
-most what y z reaches against z.  The frontier is expanded best first: a round
-counts, in one pass over the texts, all triples around the next best pairs.
-It ends once the last phrase asked for beats whatever pairs are left.
+most f(y z) / f(z).  A language's bound is a phrase that the last one asked for should
+not come after.  One pass over the texts then counts all triples that can come before
+the bound, and those around the pairs that do.  If too few phrases are found there, the
+last phrase found is a bound that holds, so one more pass is enough however many pairs tie.
 """
 
 from __future__ import annotations
@@ -22,18 +23,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from keyline.llm.shards import MULTIPLIER
 from keyline.llm.tables import written
 
 TOP = 2000
 MIN_COUNT = 10
 SCALE = 1_000_000
 CHUNK_BYTES = 8_000_000
-FRONTIER = 400_000  # pairs that one round expands at most, over all languages
+BATCH_ROWS = 50_000  # counts that a task hands on at once
+# 16 MB.  More pairs fill the array more densely, so that more triples are counted in vain; results stay the same.
+MAX_BITS = 2 ** 27
+BITS_PER_PAIR = 4  # of all pairs, few of which come into question
+OPENS, CLOSES, LEADS = ROLES = ["opens", "closes", "leads"]
 UNDETERMINED = "und"
 COUNTS = "lang string, phrase string, n long"
 BREAKS = bytes.maketrans(b",;:!?\n\v\f\r", b"." * 9)
-Frontier = dict[str, np.ndarray]
+Key = tuple[int, int, str]  # score, count and text of a phrase, which give its place in the order
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -45,42 +49,50 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.where(codes == coded.dictionary.index(".").as_py(), -1, codes), coded.dictionary
 
 
-def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first * MULTIPLIER + second
-
-
 def word_hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, words.to_pylist()), np.uint64, len(words))
+    """As Spark's ``xxhash64``."""
+    return np.fromiter((xxh64_intdigest(w, 42) for w in words.to_pylist()), np.uint64, len(words))
 
 
 def _counted(codes: list[np.ndarray], words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct phrases made of the words in ``codes``, and how often each occurs."""
-    group, firsts = np.zeros(len(codes[0]), np.int64), np.zeros(0, np.int64)
-    for column in codes:
-        _, firsts, group, counts = np.unique(group * len(words) + column, return_index=True, return_inverse=True,
-                                             return_counts=True)
-    return pc.binary_join_element_wise(*(words.take(pa.array(c[firsts])) for c in codes), pa.scalar(" ", words.type)), counts
+    size, (first, *others) = len(words), codes
+    heads = [np.arange(size)]  # the words of each number in ``first``
+    for column in others[:-1]:  # numbered anew, so that the products below stay within 64 bits
+        known, first = np.unique(first * size + column, return_inverse=True)
+        heads = [*(c[known // size] for c in heads), known % size]
+    keys, counts = np.unique(first * size + others[-1] if others else first, return_counts=True)
+    parts = [*(c[keys // size] for c in heads), keys % size] if others else [keys]
+    return pc.binary_join_element_wise(*(words.take(pa.array(c)) for c in parts), pa.scalar(" ", words.type)), counts
 
 
-def _pairs(codes: np.ndarray, words: pa.Array, frontier: np.ndarray | None) -> list[tuple]:
+def _pairs(codes: np.ndarray, words: pa.Array) -> Iterator[tuple]:
     """Counts of all words and word pairs; under an empty phrase the number of words."""
     single = codes[codes >= 0]
     both = (codes[:-1] >= 0) & (codes[1:] >= 0)
-    return [(pa.array([""], words.type), np.array([len(single)])), _counted([single], words),
-            _counted([codes[:-1][both], codes[1:][both]], words)]
+    yield pa.array([""], words.type), np.array([len(single)])
+    yield _counted([single], words)
+    yield _counted([codes[:-1][both], codes[1:][both]], words)
 
 
-def _triples(codes: np.ndarray, words: pa.Array, frontier: np.ndarray) -> list[tuple]:
-    """Counts of the word triples that hold a pair of the frontier."""
+def _triples(codes: np.ndarray, words: pa.Array, lang: str, bits: np.ndarray) -> Iterator[tuple]:
+    """Counts of the word triples that an opening and a closing pair make up, or that hold a leading pair."""
     hashes = word_hashes(words)[codes]
-    known = np.isin(pair_hashes(hashes[:-1], hashes[1:]), frontier)
-    found = (known[:-1] | known[1:]) & (codes[:-2] >= 0) & (codes[1:-1] >= 0) & (codes[2:] >= 0)
-    return [_counted([codes[:-2][found], codes[1:-1][found], codes[2:][found]], words)]
+    pairs = (hashes[:-1] >> np.uint64(29)) ^ hashes[1:]
+
+    def having(role: str) -> np.ndarray:
+        bit = (pairs ^ np.uint64(xxh64_intdigest(f"{lang} {role}", 42))) & np.uint64(64 * len(bits) - 1)
+        return (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
+    leads = having(LEADS)
+    found = (having(OPENS)[:-1] & having(CLOSES)[1:]) | leads[:-1] | leads[1:]
+    found &= (codes[:-2] >= 0) & (codes[1:-1] >= 0) & (codes[2:] >= 0)
+    yield _counted([codes[:-2][found], codes[1:-1][found], codes[2:][found]], words)
 
-def _count(docs: DataFrame, frontier: Frontier | None, min_count: int) -> DataFrame:
-    """How often phrases occur: words and pairs, or the triples around a frontier of pairs."""
-    shared = docs.sparkSession.sparkContext.broadcast(frontier)
+
+def _count(docs: DataFrame, wanted: tuple[set[str], np.ndarray] | None, min_count: int) -> DataFrame:
+    """How often phrases occur: words and pairs, or the triples that ``wanted`` languages and bits of pairs name."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,14 +101,14 @@ def _count(docs: DataFrame, frontier: Frontier | None, min_count: int) -> DataFr
             for k in chunk.unique():
                 part = batch.filter(pc.equal(chunk, k))
                 for lang in part["lang"].unique().to_pylist():
-                    pairs = None if shared.value is None else shared.value.get(lang)
-                    if shared.value is not None and pairs is None:
+                    if shared.value and lang not in shared.value[0]:
                         continue
                     codes, words = split_words(part["text"].filter(pc.equal(part["lang"], lang)))
-                    for phrases, counts in (_pairs if pairs is None else _triples)(codes, words, pairs):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(counts), pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())],
+                    for phrases, counts in (_triples(codes, words, lang, shared.value[1]) if shared.value else _pairs(codes, words)):
+                        found = pa.RecordBatch.from_arrays(
+                            [pa.repeat(lang, len(counts)), phrases.cast(pa.string()), pa.array(counts, pa.int64())],
                             ["lang", "phrase", "n"])
+                        yield from (found.slice(k, BATCH_ROWS) for k in range(0, len(counts), BATCH_ROWS))
 
     counts = docs.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= min_count) | (F.col("phrase") == ""))
@@ -121,25 +133,36 @@ def scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     return cuts.groupBy("lang", "phrase", "a").agg(lowest).select("lang", "phrase", "a", "c.l", "c.r", "c.score")
 
 
-def _bounded(pairs: DataFrame) -> DataFrame:
-    """Scored pairs with ``reach``: the best score and count that a pair or a triple grown from it can have."""
-    first, second = (F.element_at(F.split("phrase", " "), k) for k in (1, 2))
-    following = pairs.groupBy("lang", first.alias("middle")).agg(
-        F.max(_ratio(F.col("a"), F.lit(1), F.col("r"), F.lit(1))).alias("next_score"), F.max("a").alias("next_a"))
-    grown = F.struct(F.least(_ratio(F.col("a"), F.lit(1), F.col("l"), F.lit(1)), "next_score").alias("score"),
-                     F.least("a", "next_a").alias("a"))
-    own = F.struct("score", "a")
-    return (pairs.withColumn("middle", second).join(following, ["lang", "middle"], "left")
-            .withColumn("reach", F.when(F.col("next_a").isNull(), own).otherwise(F.greatest(own, grown)))
-            .drop("middle", "next_score", "next_a"))
+def _before(score: Column, a: Column, phrase: Column) -> Column:
+    """Whether a phrase like this comes no later than its language's ``bound``; without a bound, all do."""
+    bound = F.col("bound")
+    tied = (a > bound["a"]) | ((a == bound["a"]) & (phrase <= bound["phrase"]))
+    return bound.isNull() | (score > bound["score"]) | ((score == bound["score"]) & tied)
+
 
+def _with_roles(pairs: DataFrame, bounds: dict[str, Key | None]) -> DataFrame:
+    """The pairs of the languages in ``bounds`` that can open or close a triple before the bound, or lead: come before it themselves."""
+    table = pairs.sparkSession.createDataFrame(list(bounds.items()), "lang string, bound struct<score:long,a:long,phrase:string>")
+    a, one = F.col("a"), F.lit(1)
+    # A triple comes after its first two words in the order of bytes.  Nothing is known about its last two, so these take any place.
+    is_role = {OPENS: _before(_ratio(a, one, F.col("l"), one), a, F.col("phrase")),
+               CLOSES: _before(_ratio(a, one, F.col("r"), one), a, F.lit("")),
+               LEADS: _before(F.col("score"), a, F.col("phrase"))}
+    return pairs.join(F.broadcast(table), "lang").select(*pairs.columns, *[test.alias(role) for role, test in is_role.items()])
 
-def _frontier(pairs: DataFrame) -> Frontier:
-    """The hashes of the pairs (lang, phrase) by language."""
-    table = pairs.select("lang", *[F.element_at(F.split("phrase", " "), k).alias(f"w{k}") for k in (1, 2)]).toArrow()
-    hashes = pair_hashes(*(word_hashes(table[c]) for c in ("w1", "w2")))
-    langs = np.array(table["lang"].to_pylist(), object)
-    return {lang: np.sort(hashes[langs == lang]) for lang in set(langs)}
+
+def _bits(pairs: DataFrame, n_bits: int) -> np.ndarray:
+    """An array of ``n_bits`` bits with one set for each role of a pair."""
+    first, second = (F.xxhash64(F.element_at(F.split("phrase", " "), k)) for k in (1, 2))
+    roles = F.explode(F.array_compact(F.array(*[F.when(F.col(role), F.lit(role)) for role in ROLES])))
+    bit = (F.shiftrightunsigned("first", 29).bitwiseXOR(F.col("second"))
+           .bitwiseXOR(F.xxhash64(F.concat_ws(" ", "lang", "role"))).bitwiseAND(F.lit(n_bits - 1)))
+    numbers = (pairs.select("lang", first.alias("first"), second.alias("second"), roles.alias("role")).select(bit.alias("bit"))
+               .groupBy(F.shiftright("bit", 6).alias("at"))
+               .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.expr("int(bit & 63)"))).alias("number")).toArrow())
+    bits = np.zeros(n_bits // 64, np.uint64)
+    bits[numbers["at"].to_numpy()] = numbers["number"].to_numpy().view(np.uint64)
+    return bits
 
 
 def _best(phrases: DataFrame, top: int) -> DataFrame:
@@ -147,6 +170,15 @@ def _best(phrases: DataFrame, top: int) -> DataFrame:
     return phrases.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
 
+def _last(ranked: DataFrame, rank: int) -> dict[str, Key]:
+    """The phrase at ``rank`` of each language that has so many."""
+    return {r.lang: (r.score, r.a, r.phrase) for r in ranked.where(F.col("rank") == rank).collect()}
+
+
+def _place(key: Key) -> tuple[int, int, bytes]:
+    return -key[0], -key[1], key[2].encode()
+
+
 def strongest_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", top: int = TOP,
                       min_count: int = MIN_COUNT, share: float = 0.5, first_round: int | None = None) -> DataFrame:
     """``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score`` of each language's ``top`` phrases.
@@ -160,33 +192,35 @@ def strongest_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "
 
     Texts without a language are those of ``und``; null texts are empty; repeated rows
     count each time.  A language without frequent phrases has no rows.  ``first_round``
-    is how many pairs of each language are expanded at first; results don't depend on it.
+    is the place of the pair that is each language's first bound; results don't depend on it.
     """
     docs = docs.select(F.coalesce(lang_col, F.lit(UNDETERMINED)).alias("lang"), F.col(text_col).alias("text"))
     counts = written(_count(docs, None, min_count), "phrase-counts")
-    pairs = written(_bounded(scored(counts.where(F.col("phrase").contains(" ")), counts)), "word-pairs")
-    by_reach = Window.partitionBy("lang").orderBy(F.desc("reach"), "phrase")
-    langs = [r.lang for r in pairs.select("lang").distinct().collect()]
-    done, step, triples = 0, first_round or 4 * top, []
-    while True:
-        step = max(1, min(step, FRONTIER // max(len(langs), 1)))
-        reached = written(pairs.withColumn("place", F.row_number().over(by_reach)).where(F.col("place") <= done + step + 1), "frontier")
-        new = reached.where((F.col("place") > done) & (F.col("place") <= done + step) & F.col("lang").isin(langs))
-        triples.append(written(scored(_count(docs, _frontier(new), min_count).where("phrase <> ''"), counts), "word-triples"))
-        longer = reduce(DataFrame.unionAll, triples).distinct()  # a triple counted in two rounds has the same counts
+    pairs = written(scored(counts.where(F.col("phrase").contains(" ")), counts), "word-pairs")
+    n_bits = min(MAX_BITS, max(64, 1 << (BITS_PER_PAIR * pairs.count()).bit_length()))
+    place, settled = first_round or 2 * top, []
+    bounds: dict[str, Key | None] = dict.fromkeys(r.lang for r in pairs.select("lang").distinct().collect())
+    bounds |= _last(_best(pairs, place), place)
+    while bounds:
+        known = _with_roles(pairs, bounds)
+        triples = written(scored(_count(docs, (set(bounds), _bits(known, n_bits)), min_count).where("phrase <> ''"), counts),
+                          "word-triples")
         words = F.split("phrase", " ")
-        inside = longer.select("lang", F.explode(F.array(*[F.array_join(F.slice(words, k, 2), " ") for k in (1, 2)])).alias("phrase"),
-                               F.col("a").alias("around")).groupBy("lang", "phrase").agg(F.max("around").alias("around"))
-        kept = (reached.where(F.col("place") <= done + step).join(inside, ["lang", "phrase"], "left")
+        inside = triples.select("lang", F.explode(F.array(*[F.array_join(F.slice(words, k, 2), " ") for k in (1, 2)])).alias("phrase"),
+                                F.col("a").alias("around")).groupBy("lang", "phrase").agg(F.max("around").alias("around"))
+        kept = (known.where(LEADS).join(inside, ["lang", "phrase"], "left")
                 .where(F.col("around").isNull() | (F.col("around") < F.lit(share) * F.col("a"))))
-        best = written(_best(kept.select(longer.columns).unionAll(longer), top), "best-phrases")
-        done, step = done + step, 8 * step
-        # A language is settled if its last phrase beats all that the next pair can reach, or no pair is left.
-        left = reached.where(F.col("place") == done + 1).select("lang", "reach")
-        last = best.where(F.col("rank") == top).select("lang", F.struct("score", "a").alias("last"))
-        open_still = left.join(last, "lang", "left").where(F.col("last").isNull() | (F.col("last") <= F.col("reach")))
-        langs = [r.lang for r in open_still.select("lang").collect()]
-        if not langs:
-            total = counts.where("phrase = ''").select("lang", "n")
-            return best.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n",
-                                                   "score")
+        best = written(_best(kept.select(triples.columns).unionAll(triples), top), "best-phrases")
+        last = _last(best, top)
+        # All phrases up to the bound are known, so a language is settled if enough of them are.
+        done = [lang for lang, bound in bounds.items() if bound is None or lang in last and _place(last[lang]) <= _place(bound)]
+        settled.append(best.where(F.col("lang").isin(done)))
+        place *= 8
+        left = bounds.keys() - set(done)
+        deeper = _last(_best(pairs.where(F.col("lang").isin(list(left - last.keys()))), place), place) if left - last.keys() else {}
+        bounds = {lang: last.get(lang, deeper.get(lang)) for lang in left}
+    if not settled:
+        settled = [_best(pairs, top)]  # no pairs, no phrases
+    total = counts.where("phrase = ''").select("lang", "n")
+    return reduce(DataFrame.unionAll, settled).join(total, "lang").select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

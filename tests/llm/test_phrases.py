@@ -61,3 +61,12 @@ def test_scores_are_exact_beyond_64_bits(spark):
 def test_texts_without_phrases_give_no_rows(spark):
     assert phrases.strongest_phrases(frame(spark, [])).collect() == []
     assert phrases.strongest_phrases(frame(spark, [(1, None), (2, "once only")])).collect() == []
+
+
+def test_tied_phrases_need_no_more_passes_over_the_texts(spark, monkeypatch):
+    passes, count = [], phrases._count
+    monkeypatch.setattr(phrases, "_count", lambda *args: passes.append(1) or count(*args))
+    rows = [(4 * k + copy, f"left{k} right{k}", "en") for k in range(400) for copy in range(4)]
+    got = phrases.strongest_phrases(frame(spark, rows), top=5, min_count=4)
+    assert sorted(tuple(r) for r in got.collect()) == direct_phrases(rows, 5, 4)
+    assert len(passes) == 2
