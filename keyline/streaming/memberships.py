@@ -34,7 +34,8 @@ def run_memberships(spark: SparkSession, source: str, out_dir: str, table_dir: s
     users = VersionedTable(spark, f"{table_dir}/users", USERS, "record_key", buckets=buckets)
     companies = VersionedTable(spark, f"{table_dir}/companies", COMPANIES, "record_key", buckets=buckets)
     members = VersionedTable(spark, f"{table_dir}/members", MEMBERS, "company_id", buckets=buckets)
-    records = NewRecords(spark, source, ("user_log", "company_log"), f"{checkpoint}-state", max_files_per_trigger)
+    records = NewRecords(spark, source, ("user_log", "company_log"), f"{checkpoint}-state", max_files_per_trigger,
+                         {"user_log": _columns(USERS), "company_log": _columns(COMPANIES)})
 
     def write(batch: DataFrame, batch_id: int) -> None:
         cached: list[DataFrame] = []
@@ -58,8 +59,7 @@ def run_memberships(spark: SparkSession, source: str, out_dir: str, table_dir: s
             table.write(others.unionByName(rows), folders, batch_id)
 
         try:
-            new_users, new_companies = records.take(batch, batch_id)
-            new_users, new_companies = keep(new_users.select(*_columns(USERS))), keep(new_companies.select(*_columns(COMPANIES)))
+            new_users, new_companies = map(keep, records.take(batch, batch_id))
             theirs = known(members, new_companies.select(F.col("record_key").alias("company_id")))
             old_users = keep(known(users, new_users.select("record_key").unionAll(theirs.select("record_key"))))
             wanted = new_users.select("company_id").unionAll(old_users.select("company_id")).where("company_id is not null")

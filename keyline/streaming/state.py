@@ -132,7 +132,9 @@ class VersionedTable:
         # Adaptive execution splits a folder that is large for one task, such as that of a key with many rows.
         (rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket").sortWithinPartitions("bucket", self.key)
          .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/rows/batch_id={batch_id}"))
-        lowest = rows.groupBy(self.bucket().alias("bucket")).agg(
+        # Read back, since ``rows`` would be computed a second time.
+        stored = self.spark.read.schema(self.schema).parquet(f"{self.path}/rows/batch_id={batch_id}")
+        lowest = stored.groupBy("bucket").agg(
             F.min(self.order if self.order else F.lit(None).cast("timestamp")).alias("lowest")).select(
             "bucket", F.lit(batch_id).cast("long").alias("written"), "lowest")
         old = self.lists.before(batch_id)
@@ -149,17 +151,18 @@ class NewRecords:
 
     Records of a log partition arrive in the order of ``seq``, so one that isn't above
     the partition's last is a copy.  ``positions`` keeps how far each partition has been
-    read, and the latest event time in it.
+    read, and the latest event time in it.  ``columns`` names those a log's records are
+    taken with, all by default.
     """
 
     def __init__(self, spark: SparkSession, source: str, logs: tuple[str, ...], state_dir: str,
-                 max_files_per_trigger: int | None = None) -> None:
+                 max_files_per_trigger: int | None = None, columns: dict[str, list[str]] | None = None) -> None:
         self.logs = logs
         self.positions = StateTable(spark, f"{state_dir}/positions", "log string, log_partition int, last_seq long, last_ts timestamp")
         parts = []
         for name in logs:
             log = read_log_stream(spark, source, name, max_files_per_trigger)
-            parts.append(log.select(F.lit(name).alias("log"), "seq", "log_partition", "ts", F.struct(*log.columns).alias(name)))
+            parts.append(log.select(F.lit(name).alias("log"), "seq", "log_partition", "ts", F.struct(*(columns or {}).get(name, log.columns)).alias(name)))
         self.stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         self.arrived = StateTable(spark, f"{state_dir}/arrived", self.stream.schema.toDDL())
 

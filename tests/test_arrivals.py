@@ -11,7 +11,7 @@ from keyline.plans import arrivals, stats, streams
 from keyline.sources.logs import read_log
 from keyline.streaming import memberships, serving
 from keyline.streaming.runner import read_batches
-from keyline.streaming.state import PublishedTable
+from keyline.streaming.state import PublishedTable, VersionedTable
 from tests.frames import diff, same_rows, spark_rows
 
 
@@ -106,3 +106,18 @@ def test_a_lookup_reads_one_folder_and_a_repeated_update_adds_nothing(spark, scr
         with open(f"{scratch}/table/bucket={other}/part-broken.parquet", "wb") as file:
             file.write(b"not a table")
     assert [tuple(r) for r in table.lookup(key).collect()] == [("1", 1001)]
+
+
+def test_a_versioned_table_computes_its_new_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).selectExpr("string(id) as k", "timestamp_seconds(1000 + id) as at").mapInArrow(counted, "k string, at timestamp")
+    table = VersionedTable(spark, str(tmp_path), "k string, at timestamp", "k", order="at", buckets=1)
+    table.write(rows, {0}, 0)
+    assert computed.value == 100 and table.current().count() == 100
+    assert table.lists.before(1).selectExpr("unix_seconds(lowest) as s").first().s == 1000
