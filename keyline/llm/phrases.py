@@ -7,8 +7,9 @@ Word pairs are counted first.  They bound what can grow from them: a triple x y
 occurs at most as often as x y and y z, so it scores at most f(x y) / f(x), and at
 most f(y z) / f(z).  A language's bound is a phrase that the last one asked for should
 not come after.  One pass over the texts then counts all triples that can come before
-the bound, and those around the pairs that do.  If too few phrases are found there, the
-last phrase found is a bound that holds, so one more pass is enough however many pairs tie.
+the bound, and those around the pairs that do.  If too few phrases come before it, the last
+phrase asked for among all found is a bound that holds, so one more pass is enough however
+many pairs tie.  Only where fewer phrases are found than asked for, the bound moves further down.
 """
 
 from __future__ import annotations
