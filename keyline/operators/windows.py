@@ -11,8 +11,14 @@ bucket is computed independently and in parallel.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from keyline.operators.running import block_sums, whole_groups
 
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
@@ -59,7 +65,7 @@ def session_starts(df: DataFrame, key: str, time_ms: str, gap_ms: int,
     ctx = (own.where(t >= (F.col("_b") + 1) * F.lit(bucket_ms) - F.lit(gap_ms))
               .withColumn("_b", F.col("_b") + 1).withColumn("_ctx", F.lit(True)))
     rows = own.unionByName(ctx)
-    part = [key, "_b"]
+    part = ["_b", key]  # by time first: keys often begin alike, which makes them slow to sort
     if order:
         rows = (rows.withColumn("_copy", F.row_number().over(
                     Window.partitionBy(*part, "_ctx", order).orderBy(order)))
@@ -164,35 +170,30 @@ def sliding_sums(df: DataFrame, key: str, time_ms: str, values: dict[str, Column
     A row at t opens [t - size, t] (start clamped at 0) and [t + 1, t + 1 + size].
     With ``clock``, it opens and counts in only those windows whose end plus
     ``grace_ms`` isn't before its clock.  So each row counts for one range of window
-    starts: its values are added where the range begins and taken off after its
-    end, and one running sum answers all windows, however many rows they share.
-    The sum starts anew in each block of ``block_ms``, with copies of the rows whose
-    range reaches into it; ``tasks`` share the blocks, and with ``distinct`` equal rows count once.
+    starts, and running sums over where the ranges begin and end answer all windows,
+    however many rows they share.
+    The sums start anew in each block of ``block_ms``, with copies of the rows whose
+    range reaches into it; ``tasks`` share the blocks, each holding some blocks at a time,
+    and with ``distinct`` equal rows count once.
     ``opened`` sums the values of the rows that open the window, as a struct.  Windows
     without a row are left out; ``values`` are whole numbers, so that sums stay exact.
     """
     if block_ms <= size_ms:
         raise ValueError("block width must exceed the window size")
     t, late = F.col(time_ms), (F.col(clock) - F.lit(size_ms + grace_ms)) if clock else F.lit(None).cast("long")
-    begin = F.col("_b") * F.lit(block_ms)
-    end = begin + F.lit(block_ms)
-
-    def event(at: Column, sign: int, when: Column) -> Column:
-        opens = [F.lit(None).cast("long") if sign else v.cast("long") for v in values.values()]
-        return F.when(when, F.struct(
-            at.alias("at"), F.lit(sign).alias("_rows"), *[(v * F.lit(sign)).cast("long").alias(f"_{n}") for n, v in values.items()],
-            F.lit(sign == 0).alias("_opens"), *[v.alias(f"_by_{n}") for n, v in zip(values, opens)]))
-
-    first = F.greatest(t - F.lit(size_ms), late)
-    counts = F.coalesce(late <= t, F.lit(True)) & (first < end) & (t >= begin)
-    starts = [F.greatest(t - F.lit(size_ms), F.lit(0)), t + F.lit(1)]
-    events = F.array(event(F.greatest(first, begin), 1, counts), event(t + F.lit(1), -1, counts & (t + F.lit(1) < end)),
-                     *[event(s, 0, F.coalesce(s >= late, F.lit(True)) & (s >= begin) & (s < end)) for s in starts])
-    rows = _in_blocks(df, key, [t - F.lit(size_ms), t, *starts], block_ms, tasks, distinct)
-    rows = rows.select(key, "_b", F.explode(F.array_compact(events)).alias("e")).select(key, "_b", "e.*")
-    so_far = Window.partitionBy(key, "_b").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    running = rows.select(key, "_b", "at", "_opens", *[f"_by_{name}" for name in values], F.sum("_rows").over(so_far).alias("_n"),
-                          *[F.sum(f"_{name}").over(so_far).alias(name) for name in values])
-    opened = F.struct(*[F.sum(f"_by_{name}").alias(name) for name in values]).alias("opened")
-    return (running.where("_opens and _n > 0").groupBy(key, "_b", F.col("at").alias("window_start"), *values).agg(opened).drop("_b")
+    rows = _in_blocks(df.where(t.isNotNull()), key, [t - F.lit(size_ms), t, F.greatest(t - F.lit(size_ms), F.lit(0)), t + F.lit(1)],
+                      block_ms, tasks, distinct)
+    rows = rows.select(key, "_b", t.cast("long").alias("_t"), late.alias("_late"),
+                       *[v.cast("long").alias(name) for name, v in values.items()])
+    long = T.LongType()
+    sums = T.StructType([T.StructField(name, long) for name in values])
+    schema = T.StructType([df.schema[key], T.StructField("window_start", long), *sums.fields, T.StructField("opened", sums)])
+    names = list(values)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in whole_groups(batches, ["_b", key]):
+            yield from block_sums(blocks, key, names, size_ms, block_ms).to_batches(max_chunksize=50_000)
+
+    # By time first: keys often begin alike, and then each comparison of the sort would have to read them whole.
+    return (rows.sortWithinPartitions("_b", key).mapInArrow(add_up, schema)
             .withColumn("window_end", F.col("window_start") + F.lit(size_ms)))

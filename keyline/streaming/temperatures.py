@@ -24,7 +24,7 @@ from keyline import schemas
 from keyline.functions import epoch_ms
 from keyline.operators import windows
 from keyline.operators.changelog import latest_per_key
-from keyline.operators.ordered import partition_clock, tasks_for
+from keyline.operators.ordered import block_width, partition_clock, tasks_for
 from keyline.operators.session_replay import replay_merged
 from keyline.plans.readings import GRACE_MS, HOP_ADVANCE_MS, HOP_SIZE_MS, SESSION_GAP_MS, SLIDE_MS, TUMBLE_MS
 from keyline.sources.logs import read_log_stream
@@ -39,6 +39,7 @@ PUBLISHED = ("sensor_id string, total_temp double, count long, average_temp doub
 ARRIVED = "seq long, log_partition int, sensor_id string, t long, temp int"
 READING = "seq long, sensor_id string, t long, temp int, clock long"
 SESSION_STATE = "sensor_id string, window_start long, window_end long, total long, n long"
+CLOCK_ROWS = 1 << 17  # one task follows the clock through so many readings
 
 
 def _published(rows: DataFrame, is_delete: Column | None = None) -> DataFrame:
@@ -118,9 +119,11 @@ def run_temperature_windows(spark: SparkSession, source: str, out_dir: str, chec
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Read back, the batch is planned like any other table; within a stream's own plan nothing adapts to its size.
-        landed.write(batch.distinct(), batch_id)
+        landed.write(batch, batch_id)
+        log = landed.before(batch_id + 1)
+        tasks, width = tasks_for(log), block_width(log, "seq", CLOCK_ROWS)
         known = clocks.before(batch_id)
-        arrived = landed.before(batch_id + 1).join(F.broadcast(known), "log_partition", "left")  # a row for each partition
+        arrived = log.join(F.broadcast(known), "log_partition", "left")  # a row for each partition
         arrived = arrived.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
         cached: list[DataFrame] = []
 
@@ -128,7 +131,8 @@ def run_temperature_windows(spark: SparkSession, source: str, out_dir: str, chec
             cached.append(rows.persist())
             return rows
 
-        new = keep(partition_clock(arrived, F.col("t"), dedupe=False).withColumn("clock", F.greatest("clock", "last_clock")))
+        new = keep(partition_clock(arrived, F.col("t"), width=width, tasks=tasks)
+                   .withColumn("clock", F.greatest("clock", "last_clock")).drop("last_clock"))
         try:
             moved = new.groupBy("log_partition").agg(F.max("seq").alias("last_seq"), F.max("clock").alias("last_clock"))
             moved = moved.unionByName(known).groupBy("log_partition").agg(
@@ -136,14 +140,14 @@ def run_temperature_windows(spark: SparkSession, source: str, out_dir: str, chec
             clocks.write(moved, batch_id)
             slowest = clocks.before(batch_id + 1).agg(F.min("last_clock")).first()[0]
             columns = recent.before(0).columns
-            readings = keep(new.select(*columns, F.lit(1).alias("fresh"))
-                            .unionByName(recent.before(batch_id).withColumn("fresh", F.lit(0))))
+            readings = new.select(*columns, F.lit(1).alias("fresh")).unionByName(
+                recent.before(batch_id).withColumn("fresh", F.lit(0)))
             late = {"clock": "clock", "grace_ms": GRACE_MS}
             values = {"total": F.col("temp"), "n": F.lit(1), "fresh": F.col("fresh")}
             hop = [(TUMBLING, TUMBLE_MS, TUMBLE_MS), (HOPPING, HOP_SIZE_MS, HOP_ADVANCE_MS)]
             results = {name: windows.hopping_sums(readings, "sensor_id", "t", values, size, advance, **late).where("fresh > 0")
                        for name, size, advance in hop}
-            results[SLIDING] = windows.sliding_sums(readings, "sensor_id", "t", values, SLIDE_MS, **late).where(
+            results[SLIDING] = windows.sliding_sums(readings, "sensor_id", "t", values, SLIDE_MS, tasks=tasks, **late).where(
                 "fresh > 0 or opened.fresh > 0")
             for name, rows in results.items():
                 write_table(_published(rows), f"{out_dir}/{name}/batch_id={batch_id}")
@@ -170,7 +174,8 @@ def current_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each output's windows as last published, without retracted sessions."""
     parts = []
     for name in OUTPUTS:
-        updates = read_batches(spark, f"{out_dir}/{name}").withColumn("key", F.struct("sensor_id", "window_start"))
-        parts.append(latest_per_key(updates, key="key", order="batch_id").where("not is_delete").select(
+        # Times differ sooner than sensors, so rows are sorted by them first.
+        last = latest_per_key(read_batches(spark, f"{out_dir}/{name}"), ["window_start", "sensor_id"], order="batch_id")
+        parts.append(last.where("not is_delete").select(
             F.lit(name).alias("output"), *schemas.WINDOW_AGG_COLUMNS))
     return reduce(DataFrame.unionAll, parts)

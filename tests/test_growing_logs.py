@@ -2,10 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from keyline.operators import windows
 from keyline.operators.ordered import tasks_for
+from keyline.operators.running import whole_groups
 from keyline.operators.session_replay import _replay
 from keyline.sources.sinks import write_batches
 
@@ -72,6 +75,21 @@ def test_sliding_windows_with_a_clock_are_added_up_where_their_rows_lie(readings
     assert _got(got) == _sums(rows, starts, 5 * MINUTE, 1, closed)
 
 
+def test_sliding_windows_sort_each_reading_once_and_not_where_it_begins_and_ends(readings):
+    sums = windows.sliding_sums(readings[1], "sensor_id", "t", {"n": F.lit(1)}, 5 * MINUTE, "clock", MINUTE, tasks=7)
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.count("Generate ") == 1 and "Window [" not in plan
+
+
+def test_groups_stay_whole_however_batches_and_tables_are_cut():
+    keys = [None, "a", "a", "b", *"c" * 20, "d", "e", "e"]
+    rows = pa.table({"key": keys, "n": range(len(keys))})
+    tables = list(whole_groups(iter(rows.to_batches(max_chunksize=2)), ["key"], rows=4))
+    assert pa.concat_tables(tables).equals(rows) and len(tables) > 2
+    found = [key for table in tables for key in set(table["key"].to_pylist())]
+    assert len(found) == len(set(found))
+
+
 def test_a_long_session_is_replayed_as_it_is_read():
     def frames():
         for start in range(0, 40, 10):
